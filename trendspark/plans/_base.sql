@@ -106,27 +106,27 @@ enriched_all AS (
     FROM labelled
 ),
 enriched AS (SELECT * EXCLUDE (_delivery) FROM enriched_all WHERE _delivery = 'raw_videos'),
+keyed_all AS (
+    SELECT
+        md5(concat_ws('-',
+            coalesce(CAST(video_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+            coalesce(CAST(country_code AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+            coalesce(CAST(trending_date AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS trending_video_key,
+        video_id, country_code, category_id, trending_date, channel_title, category_name,
+        title, publish_date, published_at, days_to_trend, publish_day_of_week,
+        publish_day_name, publish_hour, publish_time_of_day, views, likes, dislikes,
+        comment_count, engagement_rate, like_ratio, like_rate, dislike_rate, comment_rate,
+        title_length, description_length, tag_count, comments_disabled, ratings_disabled,
+        view_category, sentiment_category, _delivery, load_timestamp,
+        row_number() OVER (
+            PARTITION BY _delivery, video_id, country_code, trending_date
+            ORDER BY load_timestamp DESC NULLS LAST, views DESC, likes DESC, dislikes DESC,
+                     comment_count DESC, title ASC NULLS LAST, category_name ASC NULLS LAST,
+                     published_at ASC NULLS LAST) AS rn
+    FROM enriched_all
+),
+delivery_fact AS (SELECT * EXCLUDE (rn) FROM keyed_all WHERE rn = 1),
 fact AS (
-    SELECT * EXCLUDE (rn)
-    FROM (
-        SELECT
-            md5(concat_ws('-',
-                coalesce(CAST(video_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-                coalesce(CAST(country_code AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-                coalesce(CAST(trending_date AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS trending_video_key,
-            video_id, country_code, category_id, trending_date, channel_title, category_name,
-            title, publish_date, published_at, days_to_trend, publish_day_of_week,
-            publish_day_name, publish_hour, publish_time_of_day, views, likes, dislikes,
-            comment_count, engagement_rate, like_ratio, like_rate, dislike_rate, comment_rate,
-            title_length, description_length, tag_count, comments_disabled, ratings_disabled,
-            view_category, sentiment_category,
-            TIMESTAMP '2021-07-01 00:00:00' AS updated_at,
-            row_number() OVER (
-                PARTITION BY video_id, country_code, trending_date
-                ORDER BY load_timestamp DESC NULLS LAST, views DESC, likes DESC, dislikes DESC,
-                         comment_count DESC, title ASC NULLS LAST, category_name ASC NULLS LAST,
-                         published_at ASC NULLS LAST) AS rn
-        FROM enriched
-    )
-    WHERE rn = 1
+    SELECT * EXCLUDE (_delivery, load_timestamp), TIMESTAMP '2021-07-01 00:00:00' AS updated_at
+    FROM delivery_fact WHERE _delivery = 'raw_videos'
 )
