@@ -53,6 +53,13 @@ def trending_fact(
         F.col("title").asc_nulls_last(),
         F.col("category_name").asc_nulls_last(),
         F.col("published_at").asc_nulls_last(),
+        F.col("channel_title").asc_nulls_last(),
+        F.col("category_id").asc_nulls_last(),
+        F.col("description_length").asc_nulls_last(),
+        F.col("tag_count").asc_nulls_last(),
+        F.col("description").asc_nulls_last(),
+        F.col("tags").asc_nulls_last(),
+        F.col("thumbnail_link").asc_nulls_last(),
     )
     natural = F.struct(*[F.col(c) for c in FACT_NATURAL_KEY])
     picked = (

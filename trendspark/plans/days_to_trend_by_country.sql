@@ -1,7 +1,8 @@
 -- with base
 , firsts AS (
-    SELECT video_id, country_code, arg_min(days_to_trend, trending_date) AS days_to_trend
-    FROM fact GROUP BY video_id, country_code
+    SELECT video_id, country_code, days_to_trend
+    FROM (SELECT *, row_number() OVER (PARTITION BY video_id, country_code ORDER BY trending_date) AS rn FROM fact)
+    WHERE rn = 1
 )
 SELECT country_code, count(*) AS videos,
        quantile_cont(days_to_trend, 0.5) AS median_days, quantile_cont(days_to_trend, 0.9) AS p90_days,

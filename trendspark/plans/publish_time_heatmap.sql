@@ -1,9 +1,8 @@
 -- with base
 , firsts AS (
-    SELECT video_id, country_code,
-           arg_min(publish_day_of_week, trending_date) AS publish_day_of_week,
-           arg_min(publish_time_of_day, trending_date) AS publish_time_of_day
-    FROM fact GROUP BY video_id, country_code
+    SELECT video_id, country_code, publish_day_of_week, publish_time_of_day
+    FROM (SELECT *, row_number() OVER (PARTITION BY video_id, country_code ORDER BY trending_date) AS rn FROM fact)
+    WHERE rn = 1
 ), cells AS (
     SELECT country_code, publish_day_of_week, publish_time_of_day, count(*) AS videos
     FROM firsts GROUP BY ALL
