@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspark.functions.stats import broadcast_if_small
+
 from trendspark.functions.keys import surrogate_key
 from trendspark.schemas import FACT_COLUMNS
 
@@ -77,3 +79,25 @@ def trending_fact(
         ts_literal(run_ts).alias("updated_at"),
         *keep,
     )
+
+
+def replay_daily_loads(enriched: DataFrame) -> DataFrame:
+    """The fact after loading rows one load day at a time through the strict
+    daily append (each day's run time is that day at 00:00).
+
+    A day's run keeps rows dated after the fact's latest date, and that date
+    only grows, so the bound each run sees is the running maximum of the
+    earlier runs' latest dates.  Computing those bounds from one row per load
+    day turns the sequential replay into a single pass; a key can then only
+    be inserted by one run, so one dedupe per key finishes the job.
+    """
+    rows = enriched.withColumn("_load_day", F.to_date("load_timestamp"))
+    per_day = rows.groupBy("_load_day").agg(F.max("trending_date").alias("_day_max"))
+    earlier = Window.orderBy("_load_day").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = broadcast_if_small(
+        per_day.select("_load_day", F.max("_day_max").over(earlier).alias("_bound")), 1_000_000
+    )
+    kept = rows.join(bounds, "_load_day").where(
+        F.col("_bound").isNull() | (F.col("trending_date") > F.col("_bound"))
+    )
+    return trending_fact(kept, F.col("_load_day"))

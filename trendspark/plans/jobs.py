@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.functions.keys import surrogate_key
@@ -19,9 +19,8 @@ from trendspark.functions.labels import (
     CHANNEL_SIZE_TIERS,
     CHANNEL_TIERS,
 )
-from trendspark.functions.stats import broadcast_if_small
 from trendspark.operators import analysis, dimensions, history, marts, quality, staging
-from trendspark.operators.fact import trending_fact, ts_literal
+from trendspark.operators.fact import replay_daily_loads, trending_fact
 from trendspark.plans import inputs
 from trendspark.plans.inputs import (
     DELIVERIES,
@@ -467,25 +466,8 @@ def rerun_fact_load(spark: SparkSession, data_dir: str, when: Deliveries = DELIV
 
 def fact_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after loading every delivery one load day at a time through
-    the strict daily append.
-
-    A day's run keeps rows dated after the fact's latest date, and that date
-    only grows, so the bound each run sees is the running maximum of the
-    earlier runs' latest dates.  Computing those bounds from one row per load
-    day turns the sequential replay into a single pass.
-    """
-    rows = inputs.enriched(spark, data_dir, RAW_VIDEOS, RAW_VIDEOS_BATCH).withColumn(
-        "_load_day", F.to_date("load_timestamp")
-    )
-    per_day = rows.groupBy("_load_day").agg(F.max("trending_date").alias("_day_max"))
-    earlier = Window.orderBy("_load_day").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = broadcast_if_small(
-        per_day.select("_load_day", F.max("_day_max").over(earlier).alias("_bound")), 100_000
-    )
-    kept = rows.join(bounds, "_load_day").where(
-        F.col("_bound").isNull() | (F.col("trending_date") > F.col("_bound"))
-    )
-    return trending_fact(kept, F.col("_load_day"))
+    the strict daily append, computed in one pass."""
+    return replay_daily_loads(inputs.enriched(spark, data_dir, RAW_VIDEOS, RAW_VIDEOS_BATCH))
 
 
 # ----------------------------------------------------------- history
