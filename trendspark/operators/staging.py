@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.calendar import parse_trending_date, weekday_sunday0
 from trendspark.functions.labels import sentiment_category, time_of_day, view_category
-from trendspark.functions.stats import broadcast_if_small
 
 CLEAN_COLUMNS = [
     "video_id", "country_code", "category_id", "trending_date", "published_at",
@@ -203,26 +202,57 @@ def _feature_columns(name: Column) -> list[Column]:
     ]
 
 
+def _lookup_hint(flat: DataFrame):
+    """Broadcast marker for lookups derived from ``flat``.
+
+    A lookup holds at most one row per flattened listing, so counting the
+    listings bounds it; above the bound the join is left to a shuffle.
+    """
+    small = flat.count() <= CATEGORY_LOOKUP_MAX_ROWS
+    return F.broadcast if small else (lambda df: df)
+
+
+def category_lookup(flat: DataFrame) -> DataFrame:
+    """One row per category id: the fallback name and a map from each listing
+    market to its own resolved name, so one join resolves both.
+
+    Two aggregations: per (market, id) the names of its latest load and the
+    lowest name of any load; then per id the map and the overall lowest name.
+    """
+    per_pair = flat.groupBy("country_code", "category_id").agg(
+        F.max_by(F.struct("load_timestamp"), "load_timestamp").alias("_latest"),
+        F.collect_list(F.struct("load_timestamp", "category_name")).alias("_names"),
+        F.min("category_name").alias("_lowest"),
+    )
+    latest = F.col("_latest.load_timestamp")
+    own_name = F.array_min(
+        F.transform(
+            F.filter("_names", lambda x: x["load_timestamp"] == latest),
+            lambda x: x["category_name"],
+        )
+    )
+    listed = F.when(F.col("country_code").isNotNull(), F.struct(F.col("country_code"), own_name))
+    return per_pair.groupBy("category_id").agg(
+        F.min("_lowest").alias("fallback_name"),
+        F.map_from_entries(F.collect_list(listed)).alias("_own_names"),
+    )
+
+
 def enrich_videos(clean: DataFrame, flat: DataFrame) -> DataFrame:
     """Add the category name for the row's own market, rates and labels.
 
     The name is the market's own latest listing of the id when there is one,
     otherwise the lowest name any market gives the id, otherwise NULL.  Row
-    count equals the input's: both lookups hold one row per key and are
+    count equals the input's: the lookup holds one row per id and is
     broadcast after a size check, so the large side is never shuffled.
     """
-    own = broadcast_if_small(
-        own_category_names(flat).select(
-            "country_code", "category_id",
-            F.col("category_name").alias("_own_name"), F.lit(True).alias("_own"),
-        ),
-        CATEGORY_LOOKUP_MAX_ROWS,
-    )
-    fallback = broadcast_if_small(fallback_category_names(flat), CATEGORY_LOOKUP_MAX_ROWS)
-    joined = clean.join(own, ["country_code", "category_id"], "left").join(
-        fallback, ["category_id"], "left"
+    lookup = _lookup_hint(flat)(category_lookup(flat))
+    joined = clean.join(lookup, ["category_id"], "left")
+    country = F.col("country_code")
+    listed = country.isNotNull() & F.coalesce(
+        F.map_contains_key(F.col("_own_names"), country), F.lit(False)
     )
-    name = F.when(F.col("_own"), F.col("_own_name")).otherwise(F.col("fallback_name"))
+    name = F.when(listed, F.element_at(F.col("_own_names"), country)).otherwise(F.col("fallback_name"))
     return joined.select(*_feature_columns(name))
 
 
@@ -232,9 +262,8 @@ def enrich_videos_id_only(clean: DataFrame, flat: DataFrame) -> DataFrame:
     Every flattened listing with the row's id (any market, any load) yields
     one output row; rows with no listing appear once with a NULL name.
     """
-    names = broadcast_if_small(
-        flat.select("category_id", F.col("category_name").alias("_listed_name")),
-        CATEGORY_LOOKUP_MAX_ROWS,
+    names = _lookup_hint(flat)(
+        flat.select("category_id", F.col("category_name").alias("_listed_name"))
     )
     joined = clean.join(names, ["category_id"], "left")
     return joined.select(*_feature_columns(F.col("_listed_name")))
