@@ -13,6 +13,7 @@ from trendspark.functions.calendar import iso_week, iso_week_start, iso_year
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import ACCEPTED_COUNTRIES
 from trendspark.functions.stats import exact_percentiles, null_safe_join, rank_desc
+from trendspark.sources.tables import materialize
 
 
 def video_trending_runs(fact: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def global_channel_leaderboard(fact: DataFrame) -> DataFrame:
         F.count_distinct("video_id").alias("videos"),
         F.count_distinct("country_code").alias("countries"),
     )
-    ranked = rank_desc(channels, "total_views", "views_rank")
+    ranked = rank_desc(materialize(channels), "total_views", "views_rank")
     ranked = rank_desc(ranked, "countries", "reach_rank")
     return ranked.select("channel_title", "total_views", "videos", "countries", "views_rank", "reach_rank")
 

@@ -27,6 +27,7 @@ from trendspark.functions.labels import channel_tier
 from trendspark.functions.stats import null_safe_join
 from trendspark.operators.dimensions import CHANNEL_PROFILE_COLUMNS, channel_profile
 from trendspark.operators.fact import date_literal, ts_literal
+from trendspark.sources.tables import materialize
 
 OPEN_END = "9999-12-31"
 HISTORY_COLUMNS = CHANNEL_PROFILE_COLUMNS + ["valid_from", "valid_to", "is_current", "updated_at"]
@@ -153,39 +154,57 @@ def history_as_of(history: DataFrame, day: dt.date | str) -> DataFrame:
 # ------------------------------------------------------------------ replay
 
 
-def _first_seen_counts(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Per (channel, day): distinct non-NULL values of ``column`` first seen."""
+def _first_seen_counts(grouped: DataFrame, set_id: int, name: str) -> DataFrame:
+    """Per (channel, day): distinct non-NULL values first seen that day, from
+    the grouping set whose rows are (channel, value) with their first day."""
     return (
-        rows.where(F.col(column).isNotNull())
-        .groupBy("channel_title", column)
-        .agg(F.min("_day").alias("_day"))
-        .groupBy("channel_title", "_day")
+        grouped.where(F.col("_set") == set_id)
+        .groupBy("channel_title", F.col("_first_day").alias("_day"))
         .agg(F.count(F.lit(1)).alias(name))
     )
 
 
+# Measures summed per day and then cumulated: short name -> column.
+_SUMMED = {
+    "views": "views", "likes": "likes", "dislikes": "dislikes",
+    "comments": "comment_count", "eng": "engagement_rate", "lratio": "like_ratio",
+    "lrate": "like_rate", "crate": "comment_rate", "dtt": "days_to_trend",
+    "tl": "title_length", "dl": "description_length", "tc": "tag_count",
+}
+
+
 def cumulative_channel_states(
     enriched: DataFrame, first_day: dt.date | str, last_day: dt.date | str
 ) -> DataFrame:
     """Channel profile as of every day a channel trends, from ``first_day``
     (which also covers all earlier rows) to ``last_day``.
 
-    Equals ``channel_state(enriched, day)`` for each such channel and day,
-    built from per-day partial aggregates and running sums instead of one
-    full aggregation per day.
+    Equals ``channel_state(enriched, day)`` for each such channel and day.
+    One grouping-sets aggregation reads the rows once and yields per-day
+    partial sums by category name plus the first day of every video, market,
+    category and trending date of a channel; that small result is written
+    once and the running profile is built from it with windows.
     """
     start = date_literal(first_day)
     rows = enriched.where(F.col("trending_date") <= date_literal(last_day)).withColumn(
         "_day", F.greatest(F.col("trending_date"), start)
-    )
-    sums = {
-        "views": "views", "likes": "likes", "dislikes": "dislikes",
-        "comments": "comment_count", "eng": "engagement_rate", "lratio": "like_ratio",
-        "lrate": "like_rate", "crate": "comment_rate", "dtt": "days_to_trend",
-        "tl": "title_length", "dl": "description_length", "tc": "tag_count",
-    }
-    partial = [F.count(F.lit(1)).alias("n")]
-    for short, col in sums.items():
+    ).withColumn("_seen", F.col("_day"))
+    keys = ["channel_title", "category_name", "_day", "video_id", "country_code",
+            "category_id", "trending_date"]
+    sets = [
+        ["channel_title", "category_name", "_day"],
+        ["channel_title", "video_id"],
+        ["channel_title", "country_code"],
+        ["channel_title", "category_id"],
+        ["channel_title", "trending_date"],
+    ]
+
+    def set_id(grouped_cols):
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in grouped_cols)
+
+    partial = [F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("n"),
+               F.min("_seen").alias("_first_day")]
+    for short, col in _SUMMED.items():
         partial.append(F.sum(col).alias(f"s_{short}"))
         partial.append(F.count(col).alias(f"c_{short}"))
     partial += [
@@ -196,22 +215,27 @@ def cumulative_channel_states(
         F.min("trending_date").alias("mn_date"),
         F.max("trending_date").alias("mx_date"),
     ]
-    daily = rows.groupBy("channel_title", "_day").agg(*partial)
+    grouped = materialize(rows.groupingSets(sets, *keys).agg(*partial))
+    by_name = grouped.where(F.col("_set") == set_id(sets[0]))
+
+    rollup = [F.sum("n").alias("n")]
+    for short in _SUMMED:
+        rollup += [F.sum(f"s_{short}").alias(f"s_{short}"), F.sum(f"c_{short}").alias(f"c_{short}")]
+    rollup += [
+        F.max("mx_views").alias("mx_views"), F.min("mn_dtt").alias("mn_dtt"),
+        F.sum("n_cd").alias("n_cd"), F.sum("n_rd").alias("n_rd"),
+        F.min("mn_date").alias("mn_date"), F.max("mx_date").alias("mx_date"),
+    ]
+    daily = by_name.groupBy("channel_title", "_day").agg(*rollup)
 
-    keys = ["channel_title", "_day"]
-    new_dates = (
-        rows.groupBy("channel_title", "trending_date").agg(F.min("_day").alias("_day"))
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("new_dates"))
-    )
-    extras = [
-        new_dates,
-        _first_seen_counts(rows, "video_id", "new_videos"),
-        _first_seen_counts(rows, "country_code", "new_countries"),
-        _first_seen_counts(rows, "category_id", "new_categories"),
+    dims = [
+        _first_seen_counts(grouped.where(F.col("video_id").isNotNull()), set_id(sets[1]), "new_videos"),
+        _first_seen_counts(grouped.where(F.col("country_code").isNotNull()), set_id(sets[2]), "new_countries"),
+        _first_seen_counts(grouped.where(F.col("category_id").isNotNull()), set_id(sets[3]), "new_categories"),
+        _first_seen_counts(grouped, set_id(sets[4]), "new_dates"),
     ]
     # Running mode of the category name: each name's running count, and the
     # running minimum of (-count, name) picks the most frequent, lowest name.
-    named = rows.groupBy("channel_title", "category_name", "_day").agg(F.count(F.lit(1)).alias("_k"))
     per_name = Window.partitionBy("channel_title", "category_name").orderBy("_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -220,17 +244,18 @@ def cumulative_channel_states(
     )
     mode_key = F.when(
         F.col("category_name").isNotNull(),
-        F.struct((-F.sum("_k").over(per_name)).alias("neg"), F.col("category_name").alias("name")),
+        F.struct((-F.sum("n").over(per_name)).alias("neg"), F.col("category_name").alias("name")),
     )
+    day_keys = ["channel_title", "_day"]
     modes = (
-        named.withColumn("_key", mode_key)
+        by_name.withColumn("_key", mode_key)
         .withColumn("_best", F.min("_key").over(by_day))
-        .groupBy(*keys)
+        .groupBy(*day_keys)
         .agg(F.min("_best").alias("_best"))
     )
     joined = daily
-    for extra in extras + [modes]:
-        joined = null_safe_join(joined, extra, keys)
+    for extra in dims + [modes]:
+        joined = null_safe_join(joined, extra, day_keys)
 
     run = Window.partitionBy("channel_title").orderBy("_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -298,7 +323,8 @@ def history_replay(
     """The history that an initial build on ``first_day`` followed by one
     update per day up to ``last_day`` produces; each version's run time is
     the day after it opened."""
-    states = cumulative_channel_states(enriched, first_day, last_day)
+    # The states feed both the fold and the version rows; write them once.
+    states = materialize(cumulative_channel_states(enriched, first_day, last_day))
     acc_type = "struct<tier:string,avg:double,starts:array<date>>"
     init = F.lit(None).cast(acc_type)
 

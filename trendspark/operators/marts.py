@@ -18,6 +18,7 @@ from trendspark.functions.labels import VIEW_LABELS, channel_size_tier
 from trendspark.functions.stats import exact_percentiles, null_safe_join, rank_desc
 from trendspark.operators.dimensions import share
 from trendspark.operators.fact import ts_literal
+from trendspark.sources.tables import materialize
 
 # Means compared in ranks are rounded so that summation order cannot split
 # a tie.
@@ -216,7 +217,9 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
         .over(country.orderBy(F.round("avg_engagement_rate", RANK_ROUNDING).desc_nulls_first()))
         .alias("country_engagement_rank"),
     )
-    ranked = rank_desc(with_global, "total_global_views", "global_views_rank")
+    # The three global ranks each branch off the channel-market rows; those are
+    # written once so the branches do not recompute the aggregation above.
+    ranked = rank_desc(materialize(with_global), "total_global_views", "global_views_rank")
     ranked = rank_desc(ranked, "total_global_videos", "global_volume_rank")
     ranked = rank_desc(ranked, "countries_reached", "global_reach_rank")
     return ranked.select(

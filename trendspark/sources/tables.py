@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` once to the shared checkpoint folder and read
+    it back, so several branches of a plan reuse it instead of recomputing
+    its inputs (and an executor lost later does not rerun them either)."""
+    from trendspark.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
