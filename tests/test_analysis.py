@@ -118,3 +118,19 @@ def test_approximations_within_bounds(spark, sf001):
         n = len(vs)
         lo, hi = vs[max(1, math.ceil(0.49 * n)) - 1], vs[min(n, math.ceil(0.51 * n)) - 1]
         assert lo <= r.approx_median_views <= hi
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    enriched = inputs.enriched(spark, sf001).where(F.col("category_name").isNotNull())
+    values = {}
+    for r in enriched.select("country_code", "category_name", "views").collect():
+        values.setdefault((r.country_code, r.category_name), []).append(r.views)
+    got = analysis.approx_category_view_quantiles(enriched).collect()
+    assert len(got) == len(values)
+    for r in got:
+        vs = sorted(values[(r.country_code, r.category_name)])
+        n = len(vs)
+        for q, v in ((0.5, r.approx_median_views), (0.9, r.approx_p90_views)):
+            lo = vs[max(1, math.ceil((q - 0.01) * n)) - 1]
+            hi = vs[min(n, math.ceil((q + 0.01) * n)) - 1]
+            assert lo <= v <= hi

@@ -113,3 +113,39 @@ def test_as_of_lookup(spark):
     titles = [r.channel_title for r in on]
     assert len(titles) == len(set(titles))
     assert all(r.valid_from <= DAY0 + dt.timedelta(days=3) < r.valid_to for r in on)
+
+
+def test_replay_laws_on_sample_tables(spark, sf001):
+    from trendspark.plans import inputs, jobs
+
+    hist = jobs.channel_history_replay(spark, sf001)
+    current = hist.where("is_current")
+    assert current.count() == current.select("channel_title").distinct().count() == hist.select("channel_title").distinct().count()
+    final = history.channel_state(
+        inputs.enriched(spark, sf001, "raw_videos", "raw_videos_batch"), dt.date(2021, 7, 7)
+    ).collect()
+    state = {r.channel_title: r for r in final}
+    for r in current.collect():
+        s = state[r.channel_title]
+        assert r.channel_tier == s.channel_tier
+        if r.avg_views > 0:
+            assert abs(r.avg_views - s.avg_views) / r.avg_views <= 0.2 + 1e-12
+    rows = hist.collect()
+    spans = {}
+    for r in rows:
+        spans.setdefault(r.channel_title, []).append((r.valid_from, r.valid_to))
+    for s in spans.values():
+        s.sort()
+        assert all(a[1] <= b[0] for a, b in zip(s, s[1:]))
+
+
+def test_update_laws_on_sample_tables(spark, sf001):
+    from trendspark.plans import jobs
+
+    hist = jobs.channel_history_update(spark, sf001).collect()
+    channels = {}
+    for r in hist:
+        channels.setdefault(r.channel_title, []).append(r)
+    for versions in channels.values():
+        assert sum(v.is_current for v in versions) == 1
+        assert all(v.valid_from < v.valid_to for v in versions)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.calendar import iso_week, iso_week_start, iso_year
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import ACCEPTED_COUNTRIES
-from trendspark.functions.stats import exact_percentiles, null_safe_join, rank_desc
+from trendspark.functions.stats import broadcast_if_small, exact_percentiles, null_safe_join, rank_desc
 from trendspark.sources.tables import materialize
 
 
@@ -295,12 +295,15 @@ def raw_duplicate_report(raw: DataFrame) -> DataFrame:
     """Raw keys delivered more than once: rows, loads and exact repeats.
 
     Rows are first collapsed to distinct full rows with their multiplicity
-    (NULL equal to NULL), then grouped by the raw key.
+    (NULL equal to NULL).  A full row is compared through a SHA-256 digest of
+    all its columns, so the long text columns are hashed where they are read
+    and only keys and digests are shuffled.
     """
     cols = raw.columns
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
     distinct_rows = (
         raw.where(F.col("video_id").isNotNull())
-        .groupBy(*cols)
+        .groupBy("video_id", "country_code", "trending_date", "load_timestamp", digest.alias("_row"))
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     per_key = distinct_rows.groupBy("video_id", "country_code", "trending_date").agg(
@@ -352,8 +355,11 @@ def late_rows_report(clean_batch: DataFrame, fact: DataFrame, latest=None) -> Da
     per_key = skipped.groupBy("trending_video_key", "video_id", "country_code", "trending_date").agg(
         F.min("load_timestamp").alias("first_load")
     )
+    # Only the fact partitions of the skipped rows' dates are read (a semi
+    # join on a handful of dates, pruned at the scan of a stored fact).
+    dates = per_key.select("trending_date").distinct()
     held = (
-        fact.where(F.col("trending_date") <= F.lit(latest))
+        fact.join(broadcast_if_small(dates, 1_000_000), "trending_date", "left_semi")
         .select("trending_video_key")
         .distinct()
         .withColumn("_held", F.lit(True))
