@@ -419,3 +419,62 @@ def approx_daily_median_views(enriched: DataFrame, accuracy: int = 10_000) -> Da
     return enriched.groupBy("trending_date").agg(
         F.percentile_approx("views", 0.5, accuracy).alias("approx_median_views")
     )
+
+
+def channel_category_mix(fact: DataFrame) -> DataFrame:
+    """Share of each channel's trending rows and views per category name
+    (NULL name a group), to show how focused a channel is."""
+    per = fact.groupBy("channel_title", "category_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("views").alias("views"),
+        F.count_distinct("video_id").alias("videos"),
+    )
+    channel = Window.partitionBy("channel_title")
+    return per.select(
+        "channel_title", "category_name", "rows", "videos", "views",
+        (F.col("rows") / F.sum("rows").over(channel)).alias("row_share"),
+        F.try_divide(F.col("views").cast("double"), F.sum("views").over(channel).cast("double")).alias(
+            "view_share"
+        ),
+    )
+
+
+def trending_velocity(fact: DataFrame) -> DataFrame:
+    """Per fact row with an earlier trending day of the same video and
+    market: views gained since that day and per day elapsed."""
+    pair = Window.partitionBy("video_id", "country_code").orderBy("trending_date")
+    prev_date = F.lag("trending_date").over(pair)
+    prev_views = F.lag("views").over(pair)
+    steps = fact.select(
+        "video_id", "country_code", "trending_date", "views",
+        prev_date.alias("previous_date"), prev_views.alias("previous_views"),
+    ).where(F.col("previous_date").isNotNull())
+    gap = F.datediff("trending_date", "previous_date")
+    return steps.select(
+        "video_id", "country_code", "trending_date", "previous_date",
+        gap.alias("days_elapsed"),
+        (F.col("views") - F.col("previous_views")).alias("views_gained"),
+        ((F.col("views") - F.col("previous_views")) / gap).alias("views_per_day"),
+    )
+
+
+def market_first_movers(fact: DataFrame) -> DataFrame:
+    """For videos trending in two or more markets (non-NULL codes): each
+    market's first trending day, days after the video's first market, and
+    whether it was among the first."""
+    firsts = (
+        fact.where(F.col("country_code").isNotNull())
+        .groupBy("video_id", "country_code")
+        .agg(F.min("trending_date").alias("first_date"))
+    )
+    video = Window.partitionBy("video_id")
+    spread = firsts.select(
+        "video_id", "country_code", "first_date",
+        F.min("first_date").over(video).alias("_video_first"),
+        F.count(F.lit(1)).over(video).alias("markets"),
+    ).where(F.col("markets") >= 2)
+    return spread.select(
+        "video_id", "country_code", "first_date", "markets",
+        F.datediff("first_date", "_video_first").alias("days_after_first"),
+        (F.col("first_date") == F.col("_video_first")).alias("first_mover"),
+    )

@@ -615,3 +615,18 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def retitled_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos whose title changed while trending."""
     return analysis.retitled_videos(inputs.clean(spark, data_dir))
+
+
+def channel_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each channel's trending rows and views per category."""
+    return analysis.channel_category_mix(_fact(spark, data_dir))
+
+
+def trending_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views gained per day between consecutive trending days."""
+    return analysis.trending_velocity(_fact(spark, data_dir))
+
+
+def market_first_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which markets trend a multi-market video first, and how late the rest follow."""
+    return analysis.market_first_movers(_fact(spark, data_dir))

@@ -47,17 +47,19 @@ def shared_root(spark: SparkSession) -> str:
     private folder of its own, since a machine-local folder would be wrong
     on a cluster.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage"
             )
         root = tempfile.mkdtemp(prefix="trendspark-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
