@@ -83,16 +83,30 @@ def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
 
     NULL counts as the greatest value, so NULL rows rank first and every
     other row counts them.  Ties share a rank and gaps follow, as ``rank()``
-    over one ordering of the whole table would give; only the distinct values
-    pass through the single ordered window.
+    over one ordering of the whole table would give, but no step runs in a
+    single task: rows are reduced to counts per distinct value, the values
+    are range-partitioned in descending order (partition 0 holds the
+    greatest), each value's rank is the count of greater values inside its
+    partition plus the counts of all earlier partitions.  The partitioned
+    counts are checkpointed so the partition assignment stays fixed for both
+    uses.
     """
+    from trendspark.sources.tables import materialize
+
+    desc = F.col(value).desc_nulls_first()
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy(F.col(value).desc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    ranged = materialize(
+        counts.repartitionByRange(desc).withColumn("_pid", F.spark_partition_id())
     )
-    ranks = counts.select(
+    inside = Window.partitionBy("_pid").orderBy(desc).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = ranged.groupBy("_pid").agg(F.sum("_c").alias("_pc"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_offset"))
+    ranks = ranged.join(F.broadcast(offsets), "_pid").select(
         F.col(value),
-        (F.coalesce(F.sum("_c").over(before), F.lit(0)) + 1).cast("int").alias(out),
+        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+        .cast("int")
+        .alias(out),
     )
     return null_safe_join(df, ranks, [value])
 
