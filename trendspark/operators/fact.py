@@ -66,11 +66,11 @@ def trending_fact(
     natural = F.struct(*[F.col(c) for c in FACT_NATURAL_KEY])
     picked = (
         keyed.withColumn("_rn", F.row_number().over(newest_first))
-        .withColumn("_naturals", F.size(F.collect_set(natural).over(w)))
+        .withColumn("_collides", ~F.min(natural).over(w).eqNullSafe(F.max(natural).over(w)))
         .where(F.col("_rn") == 1)
     )
     guarded_key = F.when(
-        F.col("_naturals") > 1,
+        F.col("_collides"),
         F.raise_error(F.concat(F.lit("trending_video_key repeats: "), F.col("trending_video_key"))),
     ).otherwise(F.col("trending_video_key"))
     return picked.select(

@@ -69,10 +69,22 @@ def load_fact(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 
 def latest_date(spark: SparkSession, path: str):
-    """The fact's latest trending date, or None for a missing or empty table."""
-    if stored_schema(spark, path) is None:
+    """The fact's latest trending date, or None for a missing or empty table.
+
+    Read from the partition folder names of the table's files (the file
+    listing every read makes anyway), so no data is scanned.
+    """
+    try:
+        files = read_fact(spark, path).inputFiles()
+    except AnalysisException:
         return None
-    return read_fact(spark, path).agg(F.max(FACT_PARTITION)).first()[0]
+    marker = f"{FACT_PARTITION}="
+    days = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(marker):
+                days.add(part[len(marker):])
+    return dt.date.fromisoformat(max(days)) if days else None
 
 
 def _log_path(path: str) -> str:
@@ -93,9 +105,8 @@ def _run_state(spark: SparkSession, path: str, run_id: str):
 
 
 def _record(spark: SparkSession, path: str, run_id: str, bound, state: str) -> None:
-    spark.createDataFrame([(bound,)], "bound date").write.mode("overwrite").parquet(
-        f"{_log_path(path)}/run_id={run_id}/state={state}"
-    )
+    row = spark.range(1).select(F.lit(None if bound is None else str(bound)).cast("date").alias("bound"))
+    row.coalesce(1).write.mode("overwrite").parquet(f"{_log_path(path)}/run_id={run_id}/state={state}")
 
 
 def append_fact(
