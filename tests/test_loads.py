@@ -120,3 +120,27 @@ def test_fact_key_unique_after_load(spark, sf0001):
 
     fact = jobs.load_trending_fact(spark, sf0001)
     assert fact.count() == fact.select("trending_video_key").distinct().count()
+
+
+def test_new_rows_bound(spark):
+    from trendspark.operators.fact import new_rows
+
+    df = spark.createDataFrame([(dt.date(2021, 1, d),) for d in (9, 10, 11)], "trending_date date")
+    assert [r[0].day for r in new_rows(df, dt.date(2021, 1, 10)).collect()] == [11]
+    assert new_rows(df, None).count() == 3
+
+
+def test_schema_change_policies(spark):
+    from trendspark.sources import SchemaDrift, apply_schema_change, publish_view
+
+    stored = spark.createDataFrame([(1, "a")], "id long, name string")
+    wider = spark.createDataFrame([(2, "b", "x")], "id long, name string, extra string")
+    with pytest.raises(SchemaDrift):
+        apply_schema_change(wider, stored, "fail")
+    batch, old = apply_schema_change(wider, stored, "append_new_columns")
+    merged = old.unionByName(batch).orderBy("id").collect()
+    assert [tuple(r) for r in merged] == [(1, "a", None), (2, "b", "x")]
+    cut, _ = apply_schema_change(wider, stored, "ignore")
+    assert cut.columns == ["id", "name"]
+    publish_view(stored, "stored_rows")
+    assert spark.sql("SELECT count(*) FROM stored_rows").first()[0] == 1

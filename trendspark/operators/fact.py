@@ -101,3 +101,11 @@ def replay_daily_loads(enriched: DataFrame) -> DataFrame:
         F.col("_bound").isNull() | (F.col("trending_date") > F.col("_bound"))
     )
     return trending_fact(kept, F.col("_load_day"))
+
+
+def new_rows(source: DataFrame, latest, date_col: str = "trending_date") -> DataFrame:
+    """Rows dated strictly after ``latest`` (the target's latest date); all
+    rows when the target is missing or empty (``latest`` is None)."""
+    if latest is None:
+        return source
+    return source.where(F.col(date_col) > date_literal(latest))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark.functions.stats import exact_percentiles, null_safe_join
-from trendspark.operators.fact import date_literal, ts_literal
+from trendspark.operators.fact import date_literal, new_rows, ts_literal
 
 QUALITY_COLUMNS = [
     "metric_date", "total_records", "unique_videos", "unique_channels",
@@ -98,7 +98,7 @@ def quality_metrics_increment(
     last = stored.agg(F.max("metric_date").alias("d")).first()["d"]
     if last is None:
         return quality_metrics(enriched, run_ts)
-    fresh = enriched.where(F.col("trending_date") > date_literal(last))
+    fresh = new_rows(enriched, last)
     seed = stored.where(F.col("metric_date") == date_literal(last)).agg(
         F.max("total_records").alias("r")
     ).first()["r"]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendspark.operators.fact import date_literal
+from trendspark.operators.fact import new_rows
 from trendspark.schemas import FACT_COLUMNS, FACT_KEY, FACT_PARTITION, FACT_SCHEMA
 from trendspark.sources.raw import SchemaMismatch, schema_problems
 from trendspark.sources.tables import (
@@ -132,9 +132,7 @@ def append_fact(
     else:
         bound = latest_date(spark, path)
         _record(spark, path, run_id, bound, "pending")
-    fresh = rows.select(*FACT_COLUMNS)
-    if bound is not None:
-        fresh = fresh.where(F.col(FACT_PARTITION) > date_literal(bound))
+    fresh = new_rows(rows.select(*FACT_COLUMNS), bound, FACT_PARTITION)
     if interrupt_after is not None:
         dates = [r[0] for r in fresh.select(FACT_PARTITION).distinct().orderBy(FACT_PARTITION).limit(interrupt_after).collect()]
         if dates:

@@ -7,7 +7,11 @@ from trendspark.sources.raw import (
     stream_raw_videos,
 )
 from trendspark.sources.tables import (
+    SchemaDrift,
     append_partitions,
+    apply_schema_change,
+    materialize,
+    publish_view,
     read_table,
     table_exists,
     upsert_partitions,
@@ -15,7 +19,11 @@ from trendspark.sources.tables import (
 )
 
 __all__ = [
+    "SchemaDrift",
     "SchemaMismatch",
+    "apply_schema_change",
+    "materialize",
+    "publish_view",
     "append_partitions",
     "read_raw_categories",
     "read_raw_videos",

@@ -23,6 +23,56 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` under ``name`` for SQL without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+class SchemaDrift(ValueError):
+    """Incoming columns differ from the stored table's under a 'fail' policy."""
+
+
+def apply_schema_change(
+    incoming: DataFrame, stored: DataFrame | None, policy: str = "fail"
+) -> tuple[DataFrame, DataFrame | None]:
+    """Reconcile an incoming batch with a stored table's columns.
+
+    ``fail``: any column missing on either side, or typed differently, raises
+    ``SchemaDrift``.  ``append_new_columns``: columns new in the batch are
+    added to the stored rows as NULL (and columns the batch lacks are added to
+    it as NULL), so both can be unioned by name.  ``ignore``: the batch is cut
+    to the stored columns.  Returns the (batch, stored) pair to union.
+    """
+    if stored is None:
+        return incoming, None
+    stored_types = {f.name: f.dataType for f in stored.schema.fields}
+    incoming_types = {f.name: f.dataType for f in incoming.schema.fields}
+    if policy == "ignore":
+        return incoming.select(*stored.columns), stored
+    retyped = [c for c in stored_types if c in incoming_types and stored_types[c] != incoming_types[c]]
+    if policy == "fail":
+        if set(stored_types) != set(incoming_types) or retyped:
+            raise SchemaDrift(
+                f"columns differ: added {sorted(set(incoming_types) - set(stored_types))}, "
+                f"missing {sorted(set(stored_types) - set(incoming_types))}, retyped {retyped}"
+            )
+        return incoming.select(*stored.columns), stored
+    if policy != "append_new_columns":
+        raise ValueError(f"unknown schema-change policy {policy!r}")
+    if retyped:
+        raise SchemaDrift(f"columns change type: {retyped}")
+    widened = stored
+    for name, dtype in incoming_types.items():
+        if name not in stored_types:
+            widened = widened.withColumn(name, F.lit(None).cast(dtype))
+    aligned = incoming
+    for name, dtype in stored_types.items():
+        if name not in incoming_types:
+            aligned = aligned.withColumn(name, F.lit(None).cast(dtype))
+    return aligned.select(*widened.columns), widened
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage: write ``df`` once to the shared checkpoint folder and read
     it back, so several branches of a plan reuse it instead of recomputing
