@@ -1,9 +1,9 @@
 """Exact statistics that scale: percentiles and global ranks from value counts.
 
 Both helpers first reduce rows to one row per distinct value (with partial,
-map-side aggregation), so a group that holds a third of all rows only sends
-its distinct values through the ordering step, and the window sort spills to
-disk instead of holding a hash map in memory.
+map-side aggregation), then range-partition those counts so that ordering
+work spreads over many tasks even when one group holds a third of all rows;
+positions are running counts inside a partition plus per-partition offsets.
 """
 
 from __future__ import annotations
@@ -41,21 +41,41 @@ def exact_percentiles(
     0-based position ``q * (n - 1)``; between two ranks the result is
     interpolated.  NULL values are skipped; a group without values is absent.
     Returns ``keys`` plus one double column per entry of ``quantiles``.
+
+    Rows are reduced to counts per (group, value).  Those are range-
+    partitioned on (group, value), so a group holding most rows still spreads
+    its values over many tasks; each value's position is the running count
+    inside its partition plus the counts of the group in earlier partitions.
+    The partitioned counts are checkpointed to keep the assignment fixed.
     """
+    from trendspark.sources.tables import materialize
+
     keys = list(keys)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(
+    ranged = materialize(
+        counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    whole = Window.partitionBy(*keys)
-    ranked = (
-        counts.withColumn("_hi", F.sum("_c").over(ordered))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-        .withColumn("_n", F.sum("_c").over(whole))
+    per_part = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_pc"))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *keys, "_pid",
+        F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_pc").over(group).alias("_n"),
+    )
+    located = null_safe_join(
+        ranged.withColumn("_local", F.sum("_c").over(inside)), offsets, [*keys, "_pid"], "inner"
+    ).select(
+        *keys, value, "_n",
+        (F.col("_offset") + F.col("_local")).alias("_hi"),
+        (F.col("_offset") + F.col("_local") - F.col("_c")).alias("_lo"),
     )
     aggs = [F.first("_n").alias("_n")]
     for name, q in quantiles.items():
@@ -63,7 +83,7 @@ def exact_percentiles(
         for tag, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             hit = (F.col("_lo") <= k) & (k < F.col("_hi"))
             aggs.append(F.max(F.when(hit, F.col(value))).alias(f"_{name}_{tag}"))
-    picked = ranked.groupBy(*keys).agg(*aggs)
+    picked = located.groupBy(*keys).agg(*aggs)
     out = [F.col(k) for k in keys]
     for name, q in quantiles.items():
         pos = F.lit(float(q)) * (F.col("_n") - 1)
