@@ -52,3 +52,22 @@ def test_rank_ties_leave_gaps(spark):
     df = spark.createDataFrame([("x", 9), ("y", 9), ("z", 9), ("w", 4)], "k string, v long")
     got = {r.k: r.r for r in rank_desc(df, "v", "r").collect()}
     assert got == {"x": 1, "y": 1, "z": 1, "w": 4}
+
+
+def test_order_bucket_is_monotone(spark):
+    from trendspark.functions.stats import order_bucket
+
+    rnd = random.Random(3)
+    values = sorted({rnd.choice([-1, 1]) * rnd.randint(0, 10 ** rnd.randint(0, 12)) for _ in range(2000)} | {0, -1, 1})
+    df = spark.createDataFrame([(v,) for v in values], "v long").select("v", order_bucket(F.col("v")).alias("b"))
+    buckets = [r.b for r in df.orderBy("v").collect()]
+    assert buckets == sorted(buckets)
+    assert len(set(buckets)) > 100
+
+
+def test_percentiles_with_negative_values(spark):
+    rows = [("g", v) for v in [-40, -3, -3, 0, 2, 7, 7, 7, 90, 1000]] + [("h", None)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    mine = exact_percentiles(df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p90": 0.9}).collect()
+    direct = df.groupBy("g").agg(F.percentile("v", [0.1, 0.5, 0.9]).alias("p")).collect()
+    assert [(r.g, r.p10, r.p50, r.p90) for r in mine] == [(r.g, *r.p) for r in direct if r.p is not None]

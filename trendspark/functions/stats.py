@@ -1,9 +1,11 @@
 """Exact statistics that scale: percentiles and global ranks from value counts.
 
 Both helpers first reduce rows to one row per distinct value (with partial,
-map-side aggregation), then range-partition those counts so that ordering
-work spreads over many tasks even when one group holds a third of all rows;
-positions are running counts inside a partition plus per-partition offsets.
+map-side aggregation), then give each value an order-preserving bucket, so
+the ordering work spreads over many tasks even when one group holds a third
+of all rows; a position is a running count inside a bucket plus the counts
+of the lower buckets.  Buckets are a pure function of the value, so results
+do not depend on sampling or on how a retried task reads its input.
 """
 
 from __future__ import annotations
@@ -29,6 +31,23 @@ def null_safe_join(
     return joined.drop(*[f"__k{i}" for i in range(len(keys))])
 
 
+# Buckets per doubling of magnitude in ``order_bucket``.
+BUCKETS_PER_OCTAVE = 8
+
+
+def order_bucket(value: Column, per_octave: int = BUCKETS_PER_OCTAVE) -> Column:
+    """Order-preserving bucket number of a numeric value.
+
+    Equal steps of log2(1 + |v|), negative values below zero, so ``a <= b``
+    implies ``bucket(a) <= bucket(b)``.  Long-tailed values spread over a few
+    hundred buckets, and the bucket is a pure function of the value, so the
+    split is the same on every run and every retry.
+    """
+    x = value.cast("double")
+    magnitude = F.floor(F.log2(F.abs(x) + 1) * per_octave)
+    return F.when(x < 0, -magnitude - 1).otherwise(magnitude).cast("long")
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -42,36 +61,31 @@ def exact_percentiles(
     interpolated.  NULL values are skipped; a group without values is absent.
     Returns ``keys`` plus one double column per entry of ``quantiles``.
 
-    Rows are reduced to counts per (group, value).  Those are range-
-    partitioned on (group, value), so a group holding most rows still spreads
-    its values over many tasks; each value's position is the running count
-    inside its partition plus the counts of the group in earlier partitions.
-    The partitioned counts are checkpointed to keep the assignment fixed.
+    Rows are reduced to counts per (group, value), and each value gets an
+    order-preserving bucket.  Running counts are taken inside each (group,
+    bucket), so a group holding most rows spreads its values over many
+    tasks; a value's position adds the counts of the group's lower buckets.
     """
-    from trendspark.sources.tables import materialize
-
     keys = list(keys)
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_b", order_bucket(F.col(value)))
     )
-    ranged = materialize(
-        counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
-    )
-    inside = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(
+    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    per_part = ranged.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_pc"))
+    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        *keys, "_pid",
-        F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_pc").over(group).alias("_n"),
+    lower = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *keys, "_b",
+        F.coalesce(F.sum("_bc").over(lower), F.lit(0)).alias("_offset"),
+        F.sum("_bc").over(group).alias("_n"),
     )
     located = null_safe_join(
-        ranged.withColumn("_local", F.sum("_c").over(inside)), offsets, [*keys, "_pid"], "inner"
+        counts.withColumn("_local", F.sum("_c").over(inside)), offsets, [*keys, "_b"], "inner"
     ).select(
         *keys, value, "_n",
         (F.col("_offset") + F.col("_local")).alias("_hi"),
@@ -98,31 +112,32 @@ def exact_percentiles(
     return picked.select(*out)
 
 
+# Bucket that sorts above every value bucket, for NULL in descending ranks.
+_NULL_BUCKET = 1 << 40
+
+
 def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out`` = 1 + number of rows of ``df`` with a greater ``value``.
 
     NULL counts as the greatest value, so NULL rows rank first and every
     other row counts them.  Ties share a rank and gaps follow, as ``rank()``
-    over one ordering of the whole table would give, but no step runs in a
-    single task: rows are reduced to counts per distinct value, the values
-    are range-partitioned in descending order (partition 0 holds the
-    greatest), each value's rank is the count of greater values inside its
-    partition plus the counts of all earlier partitions.  The partitioned
-    counts are checkpointed so the partition assignment stays fixed for both
-    uses.
+    over one ordering of the whole table would give, but no step orders all
+    values in one task: rows are reduced to counts per distinct value, each
+    value's rank counts the greater values inside its order-preserving
+    bucket plus all rows of higher buckets (one small row per bucket).
     """
-    from trendspark.sources.tables import materialize
-
-    desc = F.col(value).desc_nulls_first()
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = materialize(
-        counts.repartitionByRange(desc).withColumn("_pid", F.spark_partition_id())
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_b",
+        F.when(F.col(value).isNull(), F.lit(_NULL_BUCKET)).otherwise(order_bucket(F.col(value))),
+    )
+    inside = Window.partitionBy("_b").orderBy(F.col(value).desc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    inside = Window.partitionBy("_pid").orderBy(desc).rowsBetween(Window.unboundedPreceding, -1)
-    per_part = ranged.groupBy("_pid").agg(F.sum("_c").alias("_pc"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_pid", F.coalesce(F.sum("_pc").over(earlier), F.lit(0)).alias("_offset"))
-    ranks = ranged.join(F.broadcast(offsets), "_pid").select(
+    per_bucket = counts.groupBy("_b").agg(F.sum("_c").alias("_bc"))
+    higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per bucket: at most a few thousand, a fixed bound.
+    offsets = per_bucket.select("_b", F.coalesce(F.sum("_bc").over(higher), F.lit(0)).alias("_offset"))
+    ranks = counts.join(F.broadcast(offsets), "_b").select(
         F.col(value),
         (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
         .cast("int")

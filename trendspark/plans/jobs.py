@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import (
@@ -220,7 +221,7 @@ def mart_gate_counts(tables: dict[str, DataFrame], clean: DataFrame, flat: DataF
         uniq("fct_trending_videos", fact, "trending_video_key"),
         rel("fct_trending_videos", "trending_date", "type", "error",
             quality.check_types(fact.sparkSession, fact.select("trending_date").schema,
-                                FACT_SCHEMA.__class__([FACT_SCHEMA["trending_date"]]))),
+                                T.StructType([FACT_SCHEMA["trending_date"]]))),
         rel("fct_trending_videos", "views,likes,dislikes,comment_count", "non_negative", "error",
             quality.check_negative_counters(fact)),
         rel("fct_trending_videos", "channel_title", "relationships", "error",
