@@ -73,10 +73,16 @@ def exact_percentiles(
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", order_bucket(F.col(value)))
     )
-    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    bucket = Window.partitionBy(*keys, "_b")
+    inside = bucket.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Running counts and bucket totals share one partitioning; only one row
+    # per bucket moves on to compute the offsets of lower buckets.
+    local = counts.select(
+        *keys, value, "_b", "_c",
+        F.sum("_c").over(inside).alias("_local"),
+        F.sum("_c").over(bucket).alias("_bc"),
     )
-    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    per_bucket = local.groupBy(*keys, "_b").agg(F.first("_bc").alias("_bc"))
     group = Window.partitionBy(*keys)
     lower = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
@@ -84,9 +90,7 @@ def exact_percentiles(
         F.coalesce(F.sum("_bc").over(lower), F.lit(0)).alias("_offset"),
         F.sum("_bc").over(group).alias("_n"),
     )
-    located = null_safe_join(
-        counts.withColumn("_local", F.sum("_c").over(inside)), offsets, [*keys, "_b"], "inner"
-    ).select(
+    located = null_safe_join(local, offsets, [*keys, "_b"], "inner").select(
         *keys, value, "_n",
         (F.col("_offset") + F.col("_local")).alias("_hi"),
         (F.col("_offset") + F.col("_local") - F.col("_c")).alias("_lo"),

@@ -61,7 +61,12 @@ def _build_and_publish(spark, raw, cats, when: Deliveries, target: str, log: lis
     """Enrich, load the fact, build the tables, gate them and publish."""
     run_ts = when.first_run_ts
     flat = flatten_categories(cats)
-    enriched = enrich_videos(clean_videos(raw), flat)
+    # Every table below reads the enriched rows; they are written once, so
+    # the raw deliveries are scanned and enriched a single time per run.
+    staged_rows = f"{target}/_staging/enriched_videos"
+    enriched_plan = enrich_videos(clean_videos(raw), flat)
+    write_table(enriched_plan, staged_rows, "trending_date")
+    enriched = read_table(spark, staged_rows, enriched_plan.schema).select(*enriched_plan.columns)
     fact_path = f"{target}/fct_trending_videos"
     fact = append_fact(spark, trending_fact(enriched, run_ts), fact_path, run_id_of(run_ts))
     log.append(("fact", "loaded", fact_path, fact.count()))
