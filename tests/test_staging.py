@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from builders import LOADED, category_doc, item, raw_categories, raw_videos, standard_categories, video
 from trendspark.operators.fact import trending_fact
 from trendspark.operators.staging import (
+    CLEAN_COLUMNS,
+    ENRICHED_COLUMNS,
+    FLAT_CATEGORY_COLUMNS,
     category_names,
     clean_videos,
     enrich_videos,
@@ -165,3 +168,12 @@ def test_labels_sum_to_rows(spark, sf001):
         + F.col("medium_videos") + F.col("low_videos") <= 0
     )
     assert bad.count() == 0
+
+
+def test_output_columns(spark):
+    clean = clean_videos(raw_videos(spark, [video()]))
+    flat = flatten_categories(standard_categories(spark))
+    assert clean.columns == CLEAN_COLUMNS
+    assert flat.columns == FLAT_CATEGORY_COLUMNS
+    assert enrich_videos(clean, flat).columns == ENRICHED_COLUMNS
+    assert enrich_videos_id_only(clean, flat).columns == ENRICHED_COLUMNS

@@ -243,7 +243,7 @@ def check_volume_anomaly(
     the ``window`` previous dates present.
 
     With ``include_current`` the frame is the date and up to ``window - 1``
-    previous dates, as the original rule had it; the tested value then
+    previous dates, the legacy rule; the tested value then
     weighs on its own mean and the score stays below the threshold.
     """
     counts = daily_counts(fact, date_col)
@@ -292,11 +292,6 @@ def check_volume_stability(
 
 # ------------------------------------------------------------------ gates
 
-GATE_SCHEMA = (
-    "table_name string, column_name string, check_type string, severity string, failures bigint"
-)
-
-
 @dataclass(frozen=True)
 class RowCheck:
     """A check whose violations are rows of one table matching a predicate."""

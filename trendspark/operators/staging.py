@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.calendar import parse_trending_date, weekday_sunday0
@@ -257,7 +257,7 @@ def enrich_videos(clean: DataFrame, flat: DataFrame) -> DataFrame:
 
 
 def enrich_videos_id_only(clean: DataFrame, flat: DataFrame) -> DataFrame:
-    """Join categories on id alone, as the original pipeline did.
+    """Join categories on id alone (the legacy join, kept to measure its fan-out).
 
     Every flattened listing with the row's id (any market, any load) yields
     one output row; rows with no listing appear once with a NULL name.
@@ -267,9 +267,3 @@ def enrich_videos_id_only(clean: DataFrame, flat: DataFrame) -> DataFrame:
     )
     joined = clean.join(names, ["category_id"], "left")
     return joined.select(*_feature_columns(F.col("_listed_name")))
-
-
-def dedupe_latest(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys`` (NULL equal to NULL): the first by ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -43,7 +43,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_fact_schema(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Fail when the rows' columns differ from the contract or the stored table."""
+    """Fail when the rows' columns differ from the declared fact schema or the stored table."""
     problems = schema_problems(FACT_SCHEMA, rows.schema)
     extra = [c for c in rows.columns if c not in FACT_COLUMNS]
     if extra:
