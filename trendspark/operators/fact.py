@@ -14,6 +14,16 @@ from trendspark.schemas import FACT_COLUMNS
 
 FACT_NATURAL_KEY = ["video_id", "country_code", "trending_date"]
 
+# Counters (higher first) and then the other columns, besides the load time,
+# that decide which of several deliveries of one key the fact keeps; together
+# they determine every fact column.
+TIE_BREAK_COUNTERS = ["views", "likes", "dislikes", "comment_count"]
+TIE_BREAK_COLUMNS = [
+    "engagement_rate", "like_ratio", "title", "title_length", "channel_title", "category_id", "category_name",
+    "published_at", "description_length", "tag_count", "comments_disabled",
+    "ratings_disabled",
+]
+
 
 def ts_literal(value: dt.datetime | str | Column) -> Column:
     """A TIMESTAMP_NTZ value for a run clock given as datetime, text or a
@@ -38,30 +48,22 @@ def trending_fact(
     """Fact rows: one per (video_id, country_code, trending_date).
 
     Where a key is delivered more than once the row with the latest load
-    time wins (a later delivery restates an earlier one); ties fall to the
-    higher counters, then the text columns, so reruns pick the same row.
+    time wins (a later delivery restates an earlier one); ties are broken on
+    the columns the fact is built from, so reruns give the same table.
     The key is the MD5 surrogate of the natural key.  Two natural keys that
     hash to one surrogate key fail the job instead of losing a row.  Columns
     named in ``keep`` (such as ``load_timestamp``) follow the fact columns.
     """
     keyed = enriched.withColumn("trending_video_key", fact_key())
     w = Window.partitionBy("trending_video_key")
+    # Ties on load time are broken on every column the fact row is derived
+    # from, so tied rows give identical fact rows.  Text that never reaches
+    # the fact (description, tags, thumbnail) is left out and is pruned before
+    # the shuffle.
     newest_first = w.orderBy(
         F.col("load_timestamp").desc_nulls_last(),
-        F.col("views").desc(),
-        F.col("likes").desc(),
-        F.col("dislikes").desc(),
-        F.col("comment_count").desc(),
-        F.col("title").asc_nulls_last(),
-        F.col("category_name").asc_nulls_last(),
-        F.col("published_at").asc_nulls_last(),
-        F.col("channel_title").asc_nulls_last(),
-        F.col("category_id").asc_nulls_last(),
-        F.col("description_length").asc_nulls_last(),
-        F.col("tag_count").asc_nulls_last(),
-        F.col("description").asc_nulls_last(),
-        F.col("tags").asc_nulls_last(),
-        F.col("thumbnail_link").asc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in TIE_BREAK_COUNTERS],
+        *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS],
     )
     natural = F.struct(*[F.col(c) for c in FACT_NATURAL_KEY])
     picked = (

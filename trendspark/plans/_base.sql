@@ -120,10 +120,7 @@ keyed_all AS (
         view_category, sentiment_category, _delivery, load_timestamp,
         row_number() OVER (
             PARTITION BY _delivery, video_id, country_code, trending_date
-            ORDER BY load_timestamp DESC NULLS LAST, views DESC, likes DESC, dislikes DESC,
-                     comment_count DESC, title ASC NULLS LAST, category_name ASC NULLS LAST,
-                     published_at ASC NULLS LAST,
-                     channel_title ASC NULLS LAST, category_id ASC NULLS LAST, description_length ASC NULLS LAST, tag_count ASC NULLS LAST, description ASC NULLS LAST, tags ASC NULLS LAST, thumbnail_link ASC NULLS LAST) AS rn
+            ORDER BY load_timestamp DESC NULLS LAST, views DESC NULLS LAST, likes DESC NULLS LAST, dislikes DESC NULLS LAST, comment_count DESC NULLS LAST, engagement_rate ASC NULLS LAST, like_ratio ASC NULLS LAST, title ASC NULLS LAST, title_length ASC NULLS LAST, channel_title ASC NULLS LAST, category_id ASC NULLS LAST, category_name ASC NULLS LAST, published_at ASC NULLS LAST, description_length ASC NULLS LAST, tag_count ASC NULLS LAST, comments_disabled ASC NULLS LAST, ratings_disabled ASC NULLS LAST) AS rn
     FROM enriched_all
 ),
 delivery_fact AS (SELECT * EXCLUDE (rn) FROM keyed_all WHERE rn = 1),

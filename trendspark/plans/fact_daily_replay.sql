@@ -11,9 +11,7 @@
     SELECT r.*,
            row_number() OVER (
                PARTITION BY r.load_day, r.video_id, r.country_code, r.trending_date
-               ORDER BY r.load_timestamp DESC NULLS LAST, r.views DESC, r.likes DESC, r.dislikes DESC,
-                        r.comment_count DESC, r.title ASC NULLS LAST, r.category_name ASC NULLS LAST,
-                        r.published_at ASC NULLS LAST, r.channel_title ASC NULLS LAST, r.category_id ASC NULLS LAST, r.description_length ASC NULLS LAST, r.tag_count ASC NULLS LAST, r.description ASC NULLS LAST, r.tags ASC NULLS LAST, r.thumbnail_link ASC NULLS LAST) AS rn
+               ORDER BY r.load_timestamp DESC NULLS LAST, r.views DESC NULLS LAST, r.likes DESC NULLS LAST, r.dislikes DESC NULLS LAST, r.comment_count DESC NULLS LAST, r.engagement_rate ASC NULLS LAST, r.like_ratio ASC NULLS LAST, r.title ASC NULLS LAST, r.title_length ASC NULLS LAST, r.channel_title ASC NULLS LAST, r.category_id ASC NULLS LAST, r.category_name ASC NULLS LAST, r.published_at ASC NULLS LAST, r.description_length ASC NULLS LAST, r.tag_count ASC NULLS LAST, r.comments_disabled ASC NULLS LAST, r.ratings_disabled ASC NULLS LAST) AS rn
     FROM runs r JOIN bounds b ON b.load_day = r.load_day
     WHERE b.bound IS NULL OR r.trending_date > b.bound
 )
