@@ -71,3 +71,13 @@ def test_percentiles_with_negative_values(spark):
     mine = exact_percentiles(df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p90": 0.9}).collect()
     direct = df.groupBy("g").agg(F.percentile("v", [0.1, 0.5, 0.9]).alias("p")).collect()
     assert [(r.g, r.p10, r.p50, r.p90) for r in mine] == [(r.g, *r.p) for r in direct if r.p is not None]
+
+
+def test_keyed_rank_matches_window_rank(skewed):
+    keyed = skewed.withColumn("id", F.monotonically_increasing_id())
+    mine = rank_desc(keyed, "v", "r", ["g"])
+    direct = keyed.withColumn(
+        "r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first()))
+    )
+    key = lambda r: (r.id, r.r)
+    assert sorted(map(key, mine.collect())) == sorted(map(key, direct.collect()))

@@ -120,34 +120,50 @@ def exact_percentiles(
 _NULL_BUCKET = 1 << 40
 
 
-def rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out`` = 1 + number of rows of ``df`` with a greater ``value``.
+def rank_desc(df: DataFrame, value: str, out: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``out`` = 1 + number of rows of ``df`` (within the same ``keys``)
+    with a greater ``value``; see ``rank_table``."""
+    return null_safe_join(df, rank_table(df, value, out, keys), [*keys, value])
+
+
+def rank_table(df: DataFrame, value: str, out: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct (``keys``, ``value``) of ``df`` with ``out`` =
+    1 + number of rows of ``df`` (within the same ``keys``) with a greater
+    ``value``.
 
     NULL counts as the greatest value, so NULL rows rank first and every
     other row counts them.  Ties share a rank and gaps follow, as ``rank()``
-    over one ordering of the whole table would give, but no step orders all
-    values in one task: rows are reduced to counts per distinct value, each
-    value's rank counts the greater values inside its order-preserving
-    bucket plus all rows of higher buckets (one small row per bucket).
+    over a window partitioned by ``keys`` would give, but no step orders a
+    whole partition in one task: rows are reduced to counts per distinct
+    value, each value's rank counts the greater values inside its
+    order-preserving bucket plus all rows of higher buckets (one small row
+    per bucket), so a key holding a third of all rows still spreads out.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+    keys = list(keys)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
         "_b",
         F.when(F.col(value).isNull(), F.lit(_NULL_BUCKET)).otherwise(order_bucket(F.col(value))),
     )
-    inside = Window.partitionBy("_b").orderBy(F.col(value).desc_nulls_first()).rowsBetween(
+    inside = Window.partitionBy(*keys, "_b").orderBy(F.col(value).desc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    per_bucket = counts.groupBy("_b").agg(F.sum("_c").alias("_bc"))
-    higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: at most a few thousand, a fixed bound.
-    offsets = per_bucket.select("_b", F.coalesce(F.sum("_bc").over(higher), F.lit(0)).alias("_offset"))
-    ranks = counts.join(F.broadcast(offsets), "_b").select(
-        F.col(value),
-        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
-        .cast("int")
-        .alias(out),
+    per_bucket = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    higher = Window.partitionBy(*keys).orderBy(F.col("_b").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_bucket.select(
+        *keys, "_b", F.coalesce(F.sum("_bc").over(higher), F.lit(0)).alias("_offset")
+    )
+    local = counts.select(*keys, value, "_b", F.coalesce(F.sum("_c").over(inside), F.lit(0)).alias("_before"))
+    if keys:
+        located = null_safe_join(local, offsets, [*keys, "_b"], "inner")
+    else:
+        # One row per bucket: at most a few thousand, a fixed bound.
+        located = local.join(F.broadcast(offsets), "_b")
+    return located.select(
+        *keys, F.col(value),
+        (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(out),
     )
-    return null_safe_join(df, ranks, [value])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from trendspark.functions.calendar import iso_week, iso_week_start, iso_year
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import ACCEPTED_COUNTRIES
-from trendspark.functions.stats import broadcast_if_small, exact_percentiles, null_safe_join, rank_desc
+from trendspark.functions.stats import (
+    broadcast_if_small,
+    exact_percentiles,
+    null_safe_join,
+    rank_desc,
+    rank_table,
+)
 from trendspark.sources.tables import materialize
 
 
@@ -186,8 +192,9 @@ def global_channel_leaderboard(fact: DataFrame) -> DataFrame:
         F.count_distinct("video_id").alias("videos"),
         F.count_distinct("country_code").alias("countries"),
     )
-    ranked = rank_desc(materialize(channels), "total_views", "views_rank")
-    ranked = rank_desc(ranked, "countries", "reach_rank")
+    base = materialize(channels)
+    ranked = null_safe_join(base, rank_table(base, "total_views", "views_rank"), ["total_views"])
+    ranked = null_safe_join(ranked, rank_table(base, "countries", "reach_rank"), ["countries"])
     return ranked.select("channel_title", "total_views", "videos", "countries", "views_rank", "reach_rank")
 
 
@@ -198,9 +205,8 @@ def top_channels_by_country(fact: DataFrame, top: int = 10) -> DataFrame:
         F.sum("views").alias("total_views"),
         F.count_distinct("video_id").alias("videos"),
     )
-    w = Window.partitionBy("country_code").orderBy(F.col("total_views").desc_nulls_first())
     return (
-        per.withColumn("views_rank", F.rank().over(w))
+        rank_desc(per, "total_views", "views_rank", ["country_code"])
         .where(F.col("views_rank") <= top)
         .select("country_code", "channel_title", "total_views", "videos", "views_rank")
     )

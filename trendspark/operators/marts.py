@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.calendar import weekday_sunday0
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import VIEW_LABELS, channel_size_tier
-from trendspark.functions.stats import exact_percentiles, null_safe_join, rank_desc
+from trendspark.functions.stats import exact_percentiles, null_safe_join, rank_table
 from trendspark.operators.dimensions import share
 from trendspark.operators.fact import ts_literal
 from trendspark.sources.tables import materialize
@@ -202,7 +202,6 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
         F.avg("days_to_trend").alias("avg_days_to_trend"),
     )
     channel = Window.partitionBy("channel_title")
-    country = Window.partitionBy("country_code")
     with_global = pairs.select(
         "*",
         F.count("country_code").over(channel).alias("countries_reached"),
@@ -211,17 +210,23 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
         F.avg("avg_views").over(channel).alias("avg_global_views"),
         F.avg("avg_engagement_rate").over(channel).alias("avg_global_engagement"),
         F.sum("viral_videos").over(channel).alias("total_viral_videos"),
-        F.rank().over(country.orderBy(F.col("total_views").desc_nulls_first())).alias("country_views_rank"),
-        F.rank().over(country.orderBy(F.col("videos_count").desc_nulls_first())).alias("country_volume_rank"),
-        F.rank()
-        .over(country.orderBy(F.round("avg_engagement_rate", RANK_ROUNDING).desc_nulls_first()))
-        .alias("country_engagement_rank"),
+        F.round("avg_engagement_rate", RANK_ROUNDING).alias("_engagement"),
     )
-    # The three global ranks each branch off the channel-market rows; those are
-    # written once so the branches do not recompute the aggregation above.
-    ranked = rank_desc(materialize(with_global), "total_global_views", "global_views_rank")
-    ranked = rank_desc(ranked, "total_global_videos", "global_volume_rank")
-    ranked = rank_desc(ranked, "countries_reached", "global_reach_rank")
+    # Six ranks branch off the channel-market rows; those are written once so
+    # the branches do not recompute the aggregation above.  Market ranks go
+    # through value buckets too, since one market may hold most channels.
+    base = materialize(with_global)
+    ranked = base
+    for value, out, keys in [
+        ("total_views", "country_views_rank", ["country_code"]),
+        ("videos_count", "country_volume_rank", ["country_code"]),
+        ("_engagement", "country_engagement_rank", ["country_code"]),
+        ("total_global_views", "global_views_rank", []),
+        ("total_global_videos", "global_volume_rank", []),
+        ("countries_reached", "global_reach_rank", []),
+    ]:
+        # Each rank table comes from the stored base, not from the previous join.
+        ranked = null_safe_join(ranked, rank_table(base, value, out, keys), [*keys, value])
     return ranked.select(
         surrogate_key("channel_title", "country_code").alias("channel_ranking_key"),
         "channel_title", "country_code", "videos_count", "trending_days",
