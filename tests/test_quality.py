@@ -117,3 +117,10 @@ def test_type_check(spark):
     ])
     bad = quality.check_types(spark, text_date, FACT_SCHEMA).collect()
     assert [(r.column_name, r.expected_type, r.actual_type) for r in bad] == [("trending_date", "date", "string")]
+
+
+def test_null_channel_is_always_an_orphan(spark):
+    fact = spark.createDataFrame([(None,), (None,), ("kept",), ("gone",)], "channel_title string")
+    dim = spark.createDataFrame([(None,), ("kept",)], "channel_title string")
+    got = {r.channel_title: r.orphaned_records for r in quality.check_orphans(fact, dim).collect()}
+    assert got == {None: 2, "gone": 1}
