@@ -73,14 +73,19 @@ def apply_schema_change(
     return aligned.select(*widened.columns), widened
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage: write ``df`` once to the shared checkpoint folder and read
-    it back, so several branches of a plan reuse it instead of recomputing
-    its inputs (and an executor lost later does not rerun them either)."""
-    from trendspark.session import shared_root
-
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage: write ``df`` once as Parquet under the shared folder and
+    read it back.  Branches of a plan then reuse it (each reading only its own
+    columns), and a lost executor does not rerun the inputs.  The folder is
+    removed when the session's JVM ends."""
+    from trendspark.session import new_work_dir
+
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
