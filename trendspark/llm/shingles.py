@@ -33,9 +33,10 @@ def _step_powers(n: int) -> np.ndarray:
     return _powers
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
     """One hash per word, in order."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+    data = (text or "").encode("utf-8", "surrogatepass")
+    data = np.frombuffer(data.lower() if lower else data, np.uint8)
     space = np.ones(len(data) + 2, bool)
     space[1:-1] = _SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1])
