@@ -32,6 +32,7 @@ MIN_PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 BLOCK = 1024
+FILTER_BITS = 1 << 25
 
 
 def densify(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -106,6 +107,20 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Most texts whose id is not in ``ids`` go before any shuffle: the ids are
+    hashed into a bitmap that takes 4 MiB at most, however many there are, so
+    it can be broadcast.  All texts that are asked for stay."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    place = bit.alias("bit")
+    maps = ids.select(place).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    found = texts.withColumn("bit", bit).join(F.broadcast(maps), F.bitmap_bucket_number("bit") == F.col("part"))
+    return found.where(
+        "shiftright(cast(conv(hex(substring(bits, cast(bitmap_bit_position(bit) div 8 as int) + 1, 1)), 16, 10) as int),"
+        " cast(bitmap_bit_position(bit) % 8 as int)) % 2 = 1"
+    ).select(*texts.columns)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) pairs whose full shingle sets are similar enough."""
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one"))
@@ -235,7 +250,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         members.select("set_id").distinct().join(distinct, "set_id").select("set_id", F.col("first_id").alias("doc_id")),
         "candidates",
     )
-    known = texts.join(wanted.select("doc_id").distinct(), texts.doc_id.eqNullSafe(wanted.doc_id), "left_semi")
+    known = _likely(texts, wanted).alias("t").join(wanted.select("doc_id").distinct().alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")), "left_semi")
     sets = known.mapInArrow(_shingle, "set_id long, shingles binary").dropDuplicates(["set_id"])
     sets = materialize(sets, "shingle-sets")
 
