@@ -49,6 +49,8 @@ class Codec:
         self.unknown = min(self.scores.values()) - 10
         # Whether a word's first space always begins a piece.
         self.spaced = not any(" " in piece.lstrip(" ") for piece in self.scores)
+        # The space that the model puts before every text.
+        self.prefix = " " if self.model.id_to_piece(self.model.encode("x"))[0].startswith("▁") else ""
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def encode(self, text: str, first: bool = True) -> list[int]:
@@ -149,13 +151,13 @@ def trace(matrices: list[dict[Cut, dict[Cut, float]]]) -> list[Cut]:
     return cuts[::-1]
 
 
-def _split(texts: DataFrame, size: int, margin: int) -> DataFrame:
+def _split(texts: DataFrame, size: int, margin: int, prefix: str) -> DataFrame:
     """Chunks with ``margin`` characters of context on both sides."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, doc, text in zip(*(batch.column(c) for c in ("row", "doc_id", "text"))):
-                text = text.as_py()
+                text = prefix + text.as_py()
                 for chunk, low in enumerate(range(0, len(text), size)):
                     high, start = min(len(text), low + size), max(0, low - margin)
                     values = [row.as_py(), doc.as_py(), chunk, start, low, high, text[start : high + margin]]
@@ -189,7 +191,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
     giant = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
     short = texts.where(~giant).mapInArrow(encode, "doc_id long, ids array<int>")
     numbered = texts.where(giant).withColumn("row", F.monotonically_increasing_id())
-    chunks = materialize(_split(numbered, chunk_chars, codec.longest), "text-chunks")
+    chunks = materialize(_split(numbered, chunk_chars, codec.longest, codec.prefix), "text-chunks")
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _codec(model)
@@ -226,8 +228,8 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
         own = _codec(model)
         for batch in batches:
             ids = [
-                own.encode(r["text"][r["begin"] - r["start"] : r["end"] - r["start"]], first=r["chunk"] == 0) if r["end"] > r["begin"] else []
-                for r in batch.select(["text", "begin", "end", "start", "chunk"]).to_pylist()
+                own.encode(r["text"][r["begin"] - r["start"] : r["end"] - r["start"]], first=False) if r["end"] > r["begin"] else []
+                for r in batch.select(["text", "begin", "end", "start"]).to_pylist()
             ]
             columns = [batch.column(c) for c in ("row", "doc_id", "chunk")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int32()))], ["row", "doc_id", "chunk", "ids"])

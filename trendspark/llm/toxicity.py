@@ -83,11 +83,12 @@ class ToxicityModel:
 
     def significance(self, text: str | None) -> float:
         """Minus the log of the number of segments this high that chance gives
-        a clean text of this length; further significant segments add theirs."""
+        a clean text of this length; further significant segments add theirs.
+        A text without any segment has none."""
         found, n = self.passages(text)
         chance = np.log(self.constant * max(n, 1))
         each = sorted((self.rate * s[0] - chance for s in found), reverse=True)
-        return float(each[0] + sum(x for x in each[1:] if x > 0)) if each else float(-chance)
+        return float(each[0] + sum(x for x in each[1:] if x > 0)) if each else 0.0
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.significance(text) + self.offset, -30, 30))))
