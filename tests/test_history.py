@@ -111,6 +111,7 @@ def test_as_of_lookup(spark):
     hist = history.history_replay(enriched, DAY0, DAY0 + dt.timedelta(days=7))
     on = history.history_as_of(hist, DAY0 + dt.timedelta(days=3)).collect()
     titles = [r.channel_title for r in on]
+    assert titles
     assert len(titles) == len(set(titles))
     assert all(r.valid_from <= DAY0 + dt.timedelta(days=3) < r.valid_to for r in on)
 

@@ -159,15 +159,12 @@ def test_enrichment_keeps_row_count(spark, sf001):
     assert inputs.enriched(spark, sf001).count() == inputs.clean(spark, sf001).count()
 
 
-def test_labels_sum_to_rows(spark, sf001):
-    from trendspark.plans import jobs
-
-    daily = jobs.daily_trends(spark, sf001)
-    bad = daily.where(
-        F.col("viral_videos") + F.col("very_high_videos") + F.col("high_videos")
-        + F.col("medium_videos") + F.col("low_videos") <= 0
-    )
-    assert bad.count() == 0
+def test_view_labels_cover_every_row(spark, sf001):
+    from trendspark.plans import inputs, jobs
+
+    labels = ["viral_videos", "very_high_videos", "high_videos", "medium_videos", "low_videos"]
+    labelled = jobs.daily_trends(spark, sf001).agg(*(F.sum(c) for c in labels)).first()
+    assert sum(labelled) == inputs.enriched(spark, sf001).count()
 
 
 def test_output_columns(spark):

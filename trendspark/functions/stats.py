@@ -164,12 +164,3 @@ def rank_table(df: DataFrame, value: str, out: str, keys: Sequence[str] = ()) ->
         *keys, F.col(value),
         (F.lit(1) + F.col("_offset") + F.col("_before")).cast("int").alias(out),
     )
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small enough.
-
-    Lookups built from category documents are tiny, but their size is
-    checked rather than assumed; a larger one is left to a shuffled join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

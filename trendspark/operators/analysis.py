@@ -13,7 +13,6 @@ from trendspark.functions.calendar import iso_week, iso_week_start, iso_year
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import ACCEPTED_COUNTRIES
 from trendspark.functions.stats import (
-    broadcast_if_small,
     exact_percentiles,
     null_safe_join,
     rank_desc,
@@ -55,7 +54,7 @@ def normalized_tags(clean: DataFrame) -> DataFrame:
     """
     piece = F.explode(F.split(F.col("tags"), "[|]", -1)).alias("_piece")
     pieces = clean.select("country_code", "video_id", piece)
-    unquoted = F.regexp_replace(F.trim("_piece"), '^"(.*)"$', "$1")
+    unquoted = F.regexp_replace(F.trim("_piece"), '(?s)^"(.*)"$', "$1")
     tag = F.lower(F.trim(unquoted))
     return pieces.select("country_code", "video_id", tag.alias("tag")).where(
         (F.col("tag") != "") & (F.col("tag") != "[none]")
@@ -205,8 +204,10 @@ def top_channels_by_country(fact: DataFrame, top: int = 10) -> DataFrame:
         F.sum("views").alias("total_views"),
         F.count_distinct("video_id").alias("videos"),
     )
+    # Spark keeps only each task's first ranks before the shuffle.
+    order = Window.partitionBy("country_code").orderBy(F.col("total_views").desc())
     return (
-        rank_desc(per, "total_views", "views_rank", ["country_code"])
+        per.withColumn("views_rank", F.rank().over(order))
         .where(F.col("views_rank") <= top)
         .select("country_code", "channel_title", "total_views", "videos", "views_rank")
     )
@@ -306,7 +307,9 @@ def raw_duplicate_report(raw: DataFrame) -> DataFrame:
     and only keys and digests are shuffled.
     """
     cols = raw.columns
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    exact = {"ignoreNullFields": "false", "timestampFormat": micros, "timestampNTZFormat": micros}
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), exact), 256)
     distinct_rows = (
         raw.where(F.col("video_id").isNotNull())
         .groupBy("video_id", "country_code", "trending_date", "load_timestamp", digest.alias("_row"))
@@ -365,7 +368,7 @@ def late_rows_report(clean_batch: DataFrame, fact: DataFrame, latest=None) -> Da
     # join on a handful of dates, pruned at the scan of a stored fact).
     dates = per_key.select("trending_date").distinct()
     held = (
-        fact.join(broadcast_if_small(dates, 1_000_000), "trending_date", "left_semi")
+        fact.join(dates, "trending_date", "left_semi")
         .select("trending_video_key")
         .distinct()
         .withColumn("_held", F.lit(True))

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.stats import broadcast_if_small
 
 from trendspark.functions.keys import surrogate_key
 from trendspark.schemas import FACT_COLUMNS
@@ -96,9 +95,7 @@ def replay_daily_loads(enriched: DataFrame) -> DataFrame:
     rows = enriched.withColumn("_load_day", F.to_date("load_timestamp"))
     per_day = rows.groupBy("_load_day").agg(F.max("trending_date").alias("_day_max"))
     earlier = Window.orderBy("_load_day").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = broadcast_if_small(
-        per_day.select("_load_day", F.max("_day_max").over(earlier).alias("_bound")), 1_000_000
-    )
+    bounds = per_day.select("_load_day", F.max("_day_max").over(earlier).alias("_bound"))
     kept = rows.join(bounds, "_load_day").where(
         F.col("_bound").isNull() | (F.col("trending_date") > F.col("_bound"))
     )

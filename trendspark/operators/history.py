@@ -66,10 +66,10 @@ def changed(old_tier: Column, old_avg: Column, new_tier: Column, new_avg: Column
 
 
 def latest_as_of(history: DataFrame):
-    """Latest day any stored version opened or closed on."""
+    """Latest day any stored version opened or closed on, or was seen trending."""
     closed = F.when(F.col("valid_to") < date_literal(OPEN_END), F.col("valid_to"))
-    row = history.agg(F.max("valid_from").alias("a"), F.max(closed).alias("b")).first()
-    days = [d for d in (row["a"], row["b"]) if d is not None]
+    row = history.agg(F.max("valid_from").alias("a"), F.max(closed).alias("b"), F.max("last_trending_date").alias("c")).first()
+    days = [d for d in (row["a"], row["b"], row["c"]) if d is not None]
     return max(days) if days else None
 
 

@@ -207,11 +207,9 @@ def check_fact_ranges(fact: DataFrame) -> DataFrame:
 
 def check_orphans(fact: DataFrame, dimension: DataFrame, key: str = "channel_title") -> DataFrame:
     """Fact keys with no dimension row; a NULL key is always an orphan."""
-    return (
-        fact.join(dimension.select(key).distinct(), key, "left_anti")
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("orphaned_records"))
-    )
+    # Counting first leaves one row per key to join, however common a key is.
+    counted = fact.groupBy(key).agg(F.count(F.lit(1)).alias("orphaned_records"))
+    return counted.join(dimension.select(key).distinct(), key, "left_anti")
 
 
 def check_freshness(

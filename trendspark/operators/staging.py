@@ -41,9 +41,6 @@ FLAT_CATEGORY_COLUMNS = [
     "country_code", "category_id", "category_name", "is_assignable", "load_timestamp",
 ]
 
-# Upper bound on rows of a category lookup that may be broadcast.
-CATEGORY_LOOKUP_MAX_ROWS = 1_000_000
-
 
 def clean_videos(raw: DataFrame) -> DataFrame:
     """Keep usable rows, parse and fill columns, derive per-row features.
@@ -144,22 +141,11 @@ def category_names(raw_categories: DataFrame, flat: DataFrame | None = None) ->
     """One name per (country with a document, id listed anywhere).
 
     ``source`` is ``own`` when the country lists the id itself, else
-    ``fallback``.  Country codes are few (one per market document), so they
-    are gathered as a literal list and expanded against the listed ids.
+    ``fallback``.  Every market is paired with every listed id by definition.
     """
     flat = flatten_categories(raw_categories) if flat is None else flat
-    countries = sorted(
-        r[0] for r in raw_categories.select("country_code").distinct().collect()
-        if r[0] is not None
-    )
-    if len(countries) > 10_000:
-        raise ValueError("too many category documents per market list")
-    ids = fallback_category_names(flat)
-    pairs = ids.select(
-        F.explode(F.array(*[F.lit(c) for c in countries]) if countries else F.array().cast("array<string>")).alias("country_code"),
-        "category_id",
-        "fallback_name",
-    )
+    countries = raw_categories.select("country_code").where(F.col("country_code").isNotNull()).distinct()
+    pairs = countries.crossJoin(fallback_category_names(flat))
     own = own_category_names(flat).withColumn("_own", F.lit(True))
     resolved = pairs.join(own, ["country_code", "category_id"], "left")
     return resolved.select(
@@ -202,16 +188,6 @@ def _feature_columns(name: Column) -> list[Column]:
     ]
 
 
-def _lookup_hint(flat: DataFrame):
-    """Broadcast marker for lookups derived from ``flat``.
-
-    A lookup holds at most one row per flattened listing, so counting the
-    listings bounds it; above the bound the join is left to a shuffle.
-    """
-    small = flat.count() <= CATEGORY_LOOKUP_MAX_ROWS
-    return F.broadcast if small else (lambda df: df)
-
-
 def category_lookup(flat: DataFrame) -> DataFrame:
     """One row per category id: the fallback name and a map from each listing
     market to its own resolved name, so one join resolves both.
@@ -243,11 +219,10 @@ def enrich_videos(clean: DataFrame, flat: DataFrame) -> DataFrame:
 
     The name is the market's own latest listing of the id when there is one,
     otherwise the lowest name any market gives the id, otherwise NULL.  Row
-    count equals the input's: the lookup holds one row per id and is
-    broadcast after a size check, so the large side is never shuffled.
+    count equals the input's: the lookup holds one row per id, and Spark
+    broadcasts it as long as its size in bytes allows.
     """
-    lookup = _lookup_hint(flat)(category_lookup(flat))
-    joined = clean.join(lookup, ["category_id"], "left")
+    joined = clean.join(category_lookup(flat), ["category_id"], "left")
     country = F.col("country_code")
     listed = country.isNotNull() & F.coalesce(
         F.map_contains_key(F.col("_own_names"), country), F.lit(False)
@@ -262,8 +237,6 @@ def enrich_videos_id_only(clean: DataFrame, flat: DataFrame) -> DataFrame:
     Every flattened listing with the row's id (any market, any load) yields
     one output row; rows with no listing appear once with a NULL name.
     """
-    names = _lookup_hint(flat)(
-        flat.select("category_id", F.col("category_name").alias("_listed_name"))
-    )
+    names = flat.select("category_id", F.col("category_name").alias("_listed_name"))
     joined = clean.join(names, ["category_id"], "left")
     return joined.select(*_feature_columns(F.col("_listed_name")))

@@ -47,7 +47,9 @@ def daily_run(
         if not blocked:
             enriched = _build_and_publish(spark, raw, cats, when, target, log)
     except Exception as err:
+        # The profile below is written all the same; then the caller sees the error.
         log.append(("run", "failed", f"{type(err).__name__}: {err}", None))
+        raise
     finally:
         rows = enriched if enriched is not None else enrich_videos(clean_videos(raw), flatten_categories(cats))
         metrics = quality.quality_metrics(rows, run_ts)

@@ -40,7 +40,7 @@ from trendspark.plans.loads import (
 )
 from trendspark.schemas import FACT_SCHEMA
 from trendspark.session import new_work_dir
-from trendspark.sources.tables import overwrite_partitions, read_table, write_table
+from trendspark.sources.tables import overwrite_partitions, read_table, stored_schema, write_table
 
 # ------------------------------------------------------------- staging
 
@@ -353,8 +353,7 @@ def check_fact_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_types(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
     """Stored fact columns that are missing or typed differently."""
     _, path = _fact_table(spark, data_dir, when, "fact-types")
-    stored = spark.read.parquet(path).schema
-    return quality.check_types(spark, stored, FACT_SCHEMA)
+    return quality.check_types(spark, stored_schema(spark, path), FACT_SCHEMA)
 
 
 def check_negative_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from trendspark.sources.raw import SchemaMismatch, schema_problems
 from trendspark.sources.tables import (
     overwrite_partitions,
     read_table,
+    require_unique,
     stored_schema,
     upsert_partitions,
     write_table,
@@ -64,6 +65,7 @@ def load_fact(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     problems = schema_problems(FACT_SCHEMA, rows.schema)
     if problems:
         raise SchemaMismatch("fact load refused: " + "; ".join(problems))
+    require_unique(rows, FACT_KEY)
     write_table(rows.select(*FACT_COLUMNS), path, FACT_PARTITION, FACT_CLUSTER)
     return read_fact(spark, path)
 
@@ -71,20 +73,12 @@ def load_fact(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 def latest_date(spark: SparkSession, path: str):
     """The fact's latest trending date, or None for a missing or empty table.
 
-    Read from the partition folder names of the table's files (the file
-    listing every read makes anyway), so no data is scanned.
+    The date is a partition column, so no data column is read.
     """
     try:
-        files = read_fact(spark, path).inputFiles()
+        return read_fact(spark, path).agg(F.max(FACT_PARTITION)).first()[0]
     except AnalysisException:
         return None
-    marker = f"{FACT_PARTITION}="
-    days = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith(marker):
-                days.add(part[len(marker):])
-    return dt.date.fromisoformat(max(days)) if days else None
 
 
 def _log_path(path: str) -> str:
@@ -158,6 +152,7 @@ def upsert_fact(
     ``latest_wins`` the table carries ``load_timestamp`` and the row with the
     later load time wins, an equal load time going to the delivered row.
     """
+    require_unique(rows, FACT_KEY)
     if schema == FACT_SCHEMA:
         check_fact_schema(spark, rows.select(*FACT_COLUMNS), path)
     order = [F.col("load_timestamp").desc_nulls_last()] if latest_wins else []

@@ -8,7 +8,6 @@ from trendspark.sources.raw import (
 )
 from trendspark.sources.tables import (
     SchemaDrift,
-    append_partitions,
     apply_schema_change,
     materialize,
     publish_view,
@@ -24,7 +23,6 @@ __all__ = [
     "apply_schema_change",
     "materialize",
     "publish_view",
-    "append_partitions",
     "read_raw_categories",
     "read_raw_videos",
     "read_table",

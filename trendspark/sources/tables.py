@@ -1,7 +1,7 @@
 """Writers for the built tables on plain Parquet.
 
 * ``write_table``        replaces a whole table.
-* ``append_partitions``  adds partitions without touching stored ones.
+* ``overwrite_partitions``  replaces or adds single partitions.
 * ``upsert_partitions``  merges rows by key and rewrites only the touched
   partitions.  The merged rows are first written to a staging folder, so a
   partition is never overwritten while the same plan still reads it.
@@ -14,6 +14,7 @@ them to the same content.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -29,6 +30,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+WRITTEN_SCHEMA = "_written_schema"
+
+
+class RepeatedKey(ValueError):
+    """Rows that should hold each key once repeat one."""
+
+
+def require_unique(rows: DataFrame, key: str) -> None:
+    """Raise ``RepeatedKey`` if a key occurs more than once."""
+    repeated = rows.groupBy(key).count().where("count > 1").select(key).first()
+    if repeated is not None:
+        raise RepeatedKey(f"{key} {repeated[0]} is repeated")
+
+
 class SchemaDrift(ValueError):
     """Incoming columns differ from the stored table's under a 'fail' policy."""
 
@@ -106,7 +121,12 @@ def read_table(
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Schema as stored in the files of a table, or None if there is none."""
+    """Schema as a table was written, or None if there is no table."""
+    try:
+        written = spark.read.text(f"{path}/{WRITTEN_SCHEMA}").first()
+        return T.StructType.fromJson(json.loads(written[0]))
+    except AnalysisException:
+        pass  # not partitioned: the files hold every column's type
     try:
         return spark.read.parquet(path).schema
     except AnalysisException:
@@ -133,8 +153,13 @@ def write_table(
     """Replace (or with ``mode='append'`` extend) a Parquet table."""
     writer = _clustered(df, partition_by, cluster_by).write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        # The whole table is replaced, whatever the session's overwrite mode.
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
+    if partition_by and mode == "overwrite":
+        # Folder names lose the partition column's type; reads skip this file.
+        schema = df.sparkSession.range(1).select(F.lit(df.schema.json()).alias("value"))
+        schema.coalesce(1).write.mode("overwrite").text(f"{path}/{WRITTEN_SCHEMA}")
 
 
 def overwrite_partitions(
@@ -150,14 +175,6 @@ def overwrite_partitions(
     )
 
 
-def append_partitions(
-    df: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str] = ()
-) -> None:
-    """Add new partitions.  Re-running with the same rows rewrites the same
-    partitions instead of doubling them."""
-    overwrite_partitions(df, path, partition_by, cluster_by)
-
-
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -197,5 +214,5 @@ def upsert_partitions(
         .select(*cols)
     )
     staging = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+    _clustered(merged, partition_by, cluster_by).write.partitionBy(partition_by).parquet(staging)
     overwrite_partitions(read_table(spark, staging, schema), path, partition_by, cluster_by)
