@@ -9,6 +9,7 @@ so scoring looks up one number per feature.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -62,6 +63,7 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
+# Features travel to the trainer as packed numbers, not as lists of objects.
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
@@ -73,8 +75,8 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(
                 {
                     "label": pa.array([row["label"]], pa.int32()),
-                    "ids": pa.array([np.concatenate(ids).astype(np.int32)], pa.list_(pa.int32())),
-                    "shares": pa.array([np.concatenate(shares).astype(np.float32)], pa.list_(pa.float32())),
+                    "ids": pa.array([np.concatenate(ids).astype(np.uint16).tobytes()], pa.binary()),
+                    "shares": pa.array([np.concatenate(shares).astype(np.float32).tobytes()], pa.binary()),
                 }
             )
 
@@ -88,7 +90,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, train: Column, per_clas
     counts = {r["quality"]: r["count"] for r in labels.where(train).where("quality in (0, 1)").groupBy("quality").count().collect()}
     prior = float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
     sample = labelled_sample(documents, labels, "quality", per_class, train).select("label", "text")
-    rows = sample.mapInArrow(_featurize, "label int, ids array<int>, shares array<float>").toPandas()
+    rows = sample.mapInArrow(_featurize, "label int, ids binary, shares binary").toPandas()
     rng = np.random.default_rng(7)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (2**BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
@@ -97,8 +99,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, train: Column, per_clas
     truth = rows["label"].to_numpy()
     weight = len(truth) / (2 * np.bincount(truth, minlength=2))
     # Document ids arrive in any order; sort for one result per sample.
-    rank = np.lexsort(([sum(i) for i in rows["ids"]], truth))
-    inputs = [(np.asarray(i, np.int64), np.asarray(s, np.float32)) for i, s in zip(rows["ids"], rows["shares"])]
+    rank = np.lexsort((rows["ids"].map(zlib.crc32).to_numpy(), truth))
+    inputs = [(np.frombuffer(i, np.uint16), np.frombuffer(s, np.float32)) for i, s in zip(rows["ids"], rows["shares"])]
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         for i in rng.permutation(rank):

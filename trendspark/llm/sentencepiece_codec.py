@@ -151,6 +151,13 @@ def trace(matrices: list[dict[Cut, dict[Cut, float]]]) -> list[Cut]:
     return cuts[::-1]
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 100) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ids fit memory as Python numbers."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _split(texts: DataFrame, size: int, margin: int, prefix: str) -> DataFrame:
     """Chunks with ``margin`` characters of context on both sides."""
 
@@ -184,7 +191,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _codec(model)
-        for batch in batches:
+        for batch in _small(batches):
             ids = [None if t is None else own.encode(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
@@ -245,7 +252,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _codec(model).model
-        for batch in batches:
+        for batch in _small(batches):
             ids = batch.column("ids").to_pylist()
             texts = pa.array([None if i is None else own.decode(i) for i in ids], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
