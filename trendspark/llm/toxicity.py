@@ -81,17 +81,16 @@ class ToxicityModel:
                 places.append(place)
         return segments(scores, places, DRIFT), len(words)
 
-    def significance(self, text: str | None) -> float:
-        """Minus the log of the number of segments this high that chance gives
-        a clean text of this length; further significant segments add theirs.
-        A text without any segment has none."""
-        found, n = self.passages(text)
+    def significance(self, found: list[tuple[float, int, int]], n: int) -> float:
+        """Minus the log of the number of segments as high as those ``found``
+        that chance gives a clean text of ``n`` words; further significant
+        segments add theirs.  A text without any segment has none."""
         chance = np.log(self.constant * max(n, 1))
         each = sorted((self.rate * s[0] - chance for s in found), reverse=True)
         return float(each[0] + sum(x for x in each[1:] if x > 0)) if each else 0.0
 
-    def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.significance(text) + self.offset, -30, 30))))
+    def score(self, found: list[tuple[float, int, int]], n: int) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.slope * self.significance(found, n) + self.offset, -30, 30))))
 
 
 def _word_scores(sample: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
@@ -141,7 +140,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, train: Column, per_cla
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = pa.array([model.significance(t.as_py()) for t in batch.column("text")], pa.float64())
+            x = pa.array([model.significance(*model.passages(t.as_py())) for t in batch.column("text")], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("label"), x], ["label", "x"])
 
     rows = sample.select("label", "text").mapInArrow(rate, "label int, x double").toPandas()
@@ -169,12 +168,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("total", pa.float64()), ("first", pa.int32()), ("last", pa.int32())]))
         for batch in batches:
-            texts = [t.as_py() for t in batch.column("text")]
-            chance = [[dict(zip(("total", "first", "last"), s)) for s in model.passages(t)[0]] for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(model.score, texts), pa.float64()), pa.array(chance, kind)],
-                ["doc_id", "score", "passages"],
-            )
+            read = [model.passages(t.as_py()) for t in batch.column("text")]
+            scores = pa.array([model.score(*r) for r in read], pa.float64())
+            passages = pa.array([[dict(zip(("total", "first", "last"), s)) for s in found] for found, _ in read], kind)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores, passages], ["doc_id", "score", "passages"])
 
     return documents.select("doc_id", "text").mapInArrow(
         score, "doc_id long, score double, passages array<struct<total:double,first:int,last:int>>"
