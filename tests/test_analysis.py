@@ -87,6 +87,38 @@ def test_tag_normalization(spark):
     assert sorted((r.tag, r.videos, r.tag_rank) for r in tags) == [("cats", 1, 2), ("dogs", 2, 1)]
 
 
+def clean_of(spark, spec):
+    """spec: (channel, video, market, day of January 2021; the 4th is a Monday)."""
+    raws = [video(channel_title=ch, video_id=v, country_code=c, trending_date=dt.date(2021, 1, d).strftime("%y.%d.%m"))
+            for ch, v, c, d in spec]
+    return clean_videos(raw_videos(spark, raws))
+
+
+def test_retention_counts_videos_that_stay(spark):
+    spec = [
+        ("A", "v1", "US", 4), ("A", "v1", "US", 4), ("A", "v1", "GB", 11), ("A", "v2", "US", 5),
+        ("A", "v3", "US", 12), ("A", "v2", "US", 19), (None, "v4", "US", 3), ("B", "v5", "US", 19),
+    ]
+    got = {(r.channel_title, r.iso_year, r.iso_week): (r.previous_videos, r.retained_videos, r.retention)
+           for r in analysis.channel_retention(clean_of(spark, spec)).collect()}
+    # Week 53 of 2020 ends on January 3; the last week of the input is week 3.
+    assert got == {("A", 2021, 2): (2, 1, 0.5), ("A", 2021, 3): (2, 0, 0.0), (None, 2021, 1): (1, 0, 0.0)}
+
+
+def test_category_lift_against_earlier_weeks(spark):
+    columns = "country_code string, category_name string, trending_date date"
+    weeks = {4: "MMMG", 11: "MG", 25: "GG"}  # no rows in the week of the 18th
+    names = {"M": "Music", "G": None}
+    rows = [("US", names[c], dt.date(2021, 1, d)) for d, cats in weeks.items() for c in cats]
+    got = {(r.category_name, r.iso_week): (r.trending_rows, r.share, r.baseline_share, r.lift)
+           for r in analysis.category_trend_lift(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {
+        ("Music", 1): (3, 0.75, None, None), (None, 1): (1, 0.25, None, None),
+        ("Music", 2): (1, 0.5, 0.75, pytest.approx(2 / 3)), (None, 2): (1, 0.5, 0.25, 2.0),
+        ("Music", 4): (0, 0.0, 0.625, 0.0), (None, 4): (2, 1.0, 0.375, pytest.approx(8 / 3)),
+    }
+
+
 def test_run_days_sum_to_rows(spark, sf001):
     fact = inputs.fact_rows(spark, sf001)
     runs = analysis.video_trending_runs(fact)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -11,6 +12,8 @@ from tests.builders import raw_videos, standard_categories, video
 from trendspark.operators import analysis, history, quality
 from trendspark.operators.fact import trending_fact
 from trendspark.operators.staging import clean_videos, enrich_videos, flatten_categories
+from trendspark.plans import jobs
+from trendspark.plans.inputs import DELIVERIES
 from trendspark.plans.loads import load_fact, upsert_fact
 from trendspark.schemas import FACT_SCHEMA
 from trendspark.sources.tables import RepeatedKey, stored_schema, write_table
@@ -65,3 +68,13 @@ def test_history_refuses_a_day_before_its_rows(spark):
     stored = history.history_initial(enriched, dt.date(2021, 1, 20), RUN)
     with pytest.raises(HistoryOrderError):
         history.history_update(stored, stored, dt.date(2021, 1, 5), RUN)
+
+
+def test_a_stored_table_is_replaced_in_its_folder(spark, sf0001, workdir):
+    for job, table in [(jobs.channel_dimension, "dim_channels"), (jobs.category_dimension, "dim_categories")]:
+        job(spark, sf0001, target=workdir)
+        later = dataclasses.replace(DELIVERIES, first_run_ts=dt.datetime(2021, 7, 2))
+        again = job(spark, sf0001, later, workdir)
+        stored = spark.read.parquet(f"{workdir}/{table}")
+        assert stored.count() == again.count() > 0
+        assert [r[0] for r in stored.select("updated_at").distinct().collect()] == [later.first_run_ts]

@@ -166,6 +166,74 @@ def channel_weekly_momentum(fact: DataFrame) -> DataFrame:
     )
 
 
+def channel_retention(clean: DataFrame) -> DataFrame:
+    """Share of a channel's trending videos that still trend a week later.
+
+    One row per channel and ISO week that follows a week with trending videos
+    of the channel, up to the latest week of the input.  A video counts once a
+    week, in whatever markets it trends.
+    """
+    weeks = clean.select(
+        "channel_title", "video_id", iso_week_start(F.col("trending_date")).alias("_week")
+    )
+    latest = weeks.select(F.max("_week")).scalar()
+    seen = Window.partitionBy("channel_title", "video_id").orderBy("_week")
+    following = F.date_add("_week", 7)
+    steps = weeks.distinct().select(
+        "channel_title",
+        following.alias("_next"),
+        (F.lead("_week").over(seen) == following).alias("_stayed"),
+    )
+    per = steps.where(F.col("_next") <= latest).groupBy("channel_title", "_next").agg(
+        F.count(F.lit(1)).alias("previous_videos"),
+        F.count_if("_stayed").alias("retained_videos"),
+    )
+    return per.select(
+        "channel_title", iso_year(F.col("_next")).alias("iso_year"), iso_week(F.col("_next")).alias("iso_week"),
+        "previous_videos", "retained_videos",
+        (F.col("retained_videos") / F.col("previous_videos")).alias("retention"),
+    )
+
+
+def category_trend_lift(fact: DataFrame, weeks_before: int = 4) -> DataFrame:
+    """A category's share of its market's trending rows this ISO week against
+    its mean share in the ``weeks_before`` calendar weeks before.
+
+    Weeks in which the market has no rows are left out of the mean; weeks in
+    which only the category has none count as 0.  A category is listed in
+    every week of its market that holds rows of it or follows such a week by
+    ``weeks_before`` weeks at most.
+    """
+    week = iso_week_start(F.col("trending_date")).alias("_week")
+    per = fact.groupBy("country_code", "category_name", week).agg(F.count(F.lit(1)).alias("_rows"))
+    # From here on there is one small row per market, category and week.
+    since = F.datediff("_week", F.lit("1970-01-05").cast("date"))
+    before = Window.partitionBy("country_code").orderBy(since).rangeBetween(-7 * weeks_before, -7)
+    markets = per.groupBy("country_code", "_week").agg(F.sum("_rows").alias("_total")).select(
+        "country_code", "_week", F.count(F.lit(1)).over(before).alias("_weeks")
+    )
+    total = F.sum("_rows").over(Window.partitionBy("country_code", "_week"))
+    spread = per.withColumn("_share", F.col("_rows") / total).withColumn(
+        "_back", F.explode(F.sequence(F.lit(0), F.lit(weeks_before)))
+    )
+    now = F.col("_back") == 0
+    per_week = spread.groupBy(
+        "country_code", "category_name", F.date_add("_week", F.col("_back") * 7).alias("_week")
+    ).agg(
+        F.sum(F.when(now, F.col("_rows")).otherwise(0)).alias("trending_rows"),
+        F.sum(F.when(now, F.col("_share")).otherwise(0.0)).alias("share"),
+        F.sum(F.when(now, 0.0).otherwise(F.col("_share"))).alias("_earlier"),
+    )
+    joined = null_safe_join(per_week, markets, ["country_code", "_week"], "inner")
+    baseline = F.try_divide("_earlier", "_weeks")
+    return joined.select(
+        "country_code", "category_name",
+        iso_year(F.col("_week")).alias("iso_year"), iso_week(F.col("_week")).alias("iso_week"),
+        "trending_rows", "share", baseline.alias("baseline_share"),
+        F.try_divide(F.col("share"), baseline).alias("lift"),
+    )
+
+
 def video_country_path(fact: DataFrame) -> DataFrame:
     """Markets of each video in order of their first trending date."""
     firsts = (

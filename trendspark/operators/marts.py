@@ -210,7 +210,8 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
         F.avg("avg_views").over(channel).alias("avg_global_views"),
         F.avg("avg_engagement_rate").over(channel).alias("avg_global_engagement"),
         F.sum("viral_videos").over(channel).alias("total_viral_videos"),
-        F.round("avg_engagement_rate", RANK_ROUNDING).alias("_engagement"),
+        # Scaled up, rates below 1 spread over many value buckets.
+        (F.round("avg_engagement_rate", RANK_ROUNDING) * 10.0**RANK_ROUNDING).alias("_engagement"),
     )
     # Six ranks branch off the channel-market rows; those are written once so
     # the branches do not recompute the aggregation above.  Market ranks go

@@ -1,10 +1,15 @@
 """The scheduled daily run.
 
-Steps, in order: clean and gate the staged tables, enrich, load the fact,
-rebuild dimensions, history and marts, gate the built tables, and always
-(also after a failed gate or step) write the quality profile.  A failed
-error-severity check stops every later write.  The run returns its log:
-one row per step with its status and the rows written.
+Steps, in order: clean and gate the staged tables, enrich, load the fact's new
+days, rebuild dimensions and marts, update the channel history, gate the built
+tables, publish them, and always (also after a failed gate or step) add the
+quality profile of the new days.  A failed error-severity check stops every
+later write.  The run returns its log: one row per step with its status and
+the rows written.
+
+Runs into one target build on each other: the fact and the quality profile
+grow by the days after their latest one, and changed channels get new versions
+in the stored history.
 """
 
 from __future__ import annotations
@@ -17,11 +22,10 @@ from trendspark.operators import dimensions, history, marts, quality
 from trendspark.operators.fact import trending_fact
 from trendspark.operators.staging import clean_videos, enrich_videos, flatten_categories
 from trendspark.plans import inputs
-from trendspark.plans.inputs import DELIVERIES, Deliveries
 from trendspark.plans.jobs import mart_gate_counts, staging_gate_counts
 from trendspark.plans.loads import append_fact, run_id_of
 from trendspark.session import new_work_dir
-from trendspark.sources.tables import read_table, write_table
+from trendspark.sources.tables import overwrite_partitions, read_table, table_exists, write_table
 
 LOG_SCHEMA = "step string, status string, detail string, rows bigint"
 
@@ -29,12 +33,14 @@ LOG_SCHEMA = "step string, status string, detail string, rows bigint"
 def daily_run(
     spark: SparkSession,
     data_dir: str,
-    when: Deliveries = DELIVERIES,
     target: str | None = None,
+    run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run the whole daily job into ``target`` (a fresh folder by default)."""
+    """Run the whole daily job into ``target``, the folder of the stored
+    tables (a fresh one by default).  ``run_ts`` defaults to now; its date is
+    the day as of which the history and the freshness check look."""
     target = target or new_work_dir(spark, "daily-run")
-    run_ts: dt.datetime = when.first_run_ts
+    run_ts = run_ts or dt.datetime.now()
     log: list[tuple[str, str, str, int | None]] = []
     raw = inputs.raw_videos(spark, data_dir)
     cats = inputs.raw_categories(spark, data_dir)
@@ -45,64 +51,76 @@ def daily_run(
         blocked = any(r["blocked"] for r in staged)
         log.append(("staging_gate", "blocked" if blocked else "passed", ", ".join(failed), None))
         if not blocked:
-            enriched = _build_and_publish(spark, raw, cats, when, target, log)
-    except Exception as err:
-        # The profile below is written all the same; then the caller sees the error.
-        log.append(("run", "failed", f"{type(err).__name__}: {err}", None))
-        raise
+            enriched = _stage(spark, raw, cats, target)
+            _build_and_publish(spark, raw, cats, enriched, run_ts, target, log)
     finally:
+        # An error reaches the caller after the profile is written.
         rows = enriched if enriched is not None else enrich_videos(clean_videos(raw), flatten_categories(cats))
-        metrics = quality.quality_metrics(rows, run_ts)
         path = f"{target}/data_quality_metrics"
-        write_table(metrics, path, "metric_date")
+        _add_quality_metrics(spark, rows, run_ts, path)
         log.append(("quality_metrics", "written", path, read_table(spark, path).count()))
-    return _log(spark, log)
-
-
-def _build_and_publish(spark, raw, cats, when: Deliveries, target: str, log: list):
-    """Enrich, load the fact, build the tables, gate them and publish."""
-    run_ts = when.first_run_ts
-    flat = flatten_categories(cats)
-    # Every table below reads the enriched rows; they are written once, so
-    # the raw deliveries are scanned and enriched a single time per run.
-    staged_rows = f"{target}/_staging/enriched_videos"
-    enriched_plan = enrich_videos(clean_videos(raw), flat)
-    write_table(enriched_plan, staged_rows, "trending_date")
-    enriched = read_table(spark, staged_rows, enriched_plan.schema).select(*enriched_plan.columns)
+    return spark.createDataFrame(log, LOG_SCHEMA)
+
+
+def _stage(spark: SparkSession, raw: DataFrame, cats: DataFrame, target: str) -> DataFrame:
+    """The enriched rows, written once for all tables of the run, without the
+    long texts that none of them uses."""
+    rows = enrich_videos(clean_videos(raw), flatten_categories(cats)).drop(*inputs.LONG_TEXTS)
+    path = f"{target}/_staging/enriched_videos"
+    write_table(rows, path, "trending_date")
+    return read_table(spark, path, rows.schema)
+
+
+def _add_quality_metrics(spark: SparkSession, rows: DataFrame, run_ts: dt.datetime, path: str) -> None:
+    """Add the profile of the days after the latest stored one."""
+    if table_exists(spark, path):
+        schema = quality.quality_metrics(rows, run_ts).schema
+        fresh = quality.quality_metrics_increment(read_table(spark, path, schema), rows, run_ts)
+        overwrite_partitions(fresh, path, "metric_date")
+    else:
+        write_table(quality.quality_metrics(rows, run_ts), path, "metric_date")
+
+
+def _channel_history(spark: SparkSession, enriched: DataFrame, run_ts: dt.datetime, path: str) -> DataFrame:
+    """The stored history with this run's changes, or its first build."""
+    as_of = run_ts.date()
+    first = history.history_initial(enriched, as_of, run_ts)
+    if not table_exists(spark, path):
+        return first
+    stored = read_table(spark, path, first.schema)
+    return history.history_update(stored, history.channel_state(enriched, as_of), as_of, run_ts)
+
+
+def _build_and_publish(spark, raw, cats, enriched, run_ts: dt.datetime, target: str, log: list) -> None:
+    """Load the fact, build the other tables, gate them and publish."""
     fact_path = f"{target}/fct_trending_videos"
     fact = append_fact(spark, trending_fact(enriched, run_ts), fact_path, run_id_of(run_ts))
     log.append(("fact", "loaded", fact_path, fact.count()))
     built = {
         "dim_channels": dimensions.channel_dimension(enriched, run_ts),
         "dim_categories": dimensions.category_dimension(enriched, run_ts),
-        "dim_channels_scd2": history.history_initial(enriched, when.history_as_of, run_ts),
+        "dim_channels_scd2": _channel_history(spark, enriched, run_ts, f"{target}/dim_channels_scd2"),
         "mart_daily_trends": marts.daily_trends(enriched, run_ts),
         "mart_category_performance": marts.category_performance(enriched, run_ts),
         "mart_channel_rankings": marts.channel_rankings(enriched, run_ts),
         "mart_viral_analysis": marts.viral_patterns(enriched, run_ts),
     }
-    staged_paths = {}
+    candidates = {}
     for name, df in built.items():
         path = f"{target}/_candidates/{name}"
         write_table(df, path)
-        staged_paths[name] = read_table(spark, path, df.schema)
-    tables = dict(staged_paths)
+        candidates[name] = read_table(spark, path, df.schema)
+    tables = dict(candidates)
     tables["fct_trending_videos"] = fact
     tables["data_quality_metrics"] = quality.quality_metrics(enriched, run_ts)
     checks = quality.gate(
-        mart_gate_counts(tables, clean_videos(raw), flat, when.freshness_as_of)
+        mart_gate_counts(tables, clean_videos(raw), flatten_categories(cats), run_ts.date())
     ).collect()
     failed = [f"{r['table_name']}.{r['column_name']}:{r['check_type']}" for r in checks
               if r["status"] == "fail"]
     blocked = any(r["blocked"] for r in checks)
     log.append(("mart_gate", "blocked" if blocked else "passed", ", ".join(failed), None))
     if not blocked:
-        for name, df in staged_paths.items():
+        for name, df in candidates.items():
             write_table(df, f"{target}/{name}")
             log.append((name, "published", f"{target}/{name}", df.count()))
-    return enriched
-
-
-def _log(spark: SparkSession, log: list) -> DataFrame:
-    return spark.createDataFrame(log, LOG_SCHEMA)
-

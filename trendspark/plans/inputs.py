@@ -22,6 +22,9 @@ RAW_VIDEOS_BATCH = "raw_videos_batch"
 RAW_VIDEOS_WIDE = "raw_videos_wide"
 RAW_CATEGORIES = "raw_categories"
 
+# Columns that no table built from the enriched rows uses.
+LONG_TEXTS = ("description", "tags", "thumbnail_link")
+
 
 @dataclass(frozen=True)
 class Deliveries:

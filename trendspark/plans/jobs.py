@@ -2,8 +2,8 @@
 
 Every job takes a SparkSession and the folder holding the raw tables, runs
 the operators over the whole tables and returns the resulting DataFrame.
-Jobs that store a table write it into a fresh folder under the session's
-shared checkpoint root and return what was written, read back.
+Jobs that store a table replace it in the folder ``target`` (by default a fresh
+one under the session's shared checkpoint root) and return it, read back.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from trendspark.plans.loads import (
 )
 from trendspark.schemas import FACT_SCHEMA
 from trendspark.session import new_work_dir
-from trendspark.sources.tables import overwrite_partitions, read_table, stored_schema, write_table
+from trendspark.sources.tables import materialize, overwrite_partitions, read_table, stored_schema, write_table
 
 # ------------------------------------------------------------- staging
 
@@ -80,48 +80,60 @@ def enrich_videos_id_only(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------- stored tables
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table ``label`` in a fresh run folder and read it back."""
-    path = f"{new_work_dir(spark, label)}/{label}"
-    write_table(df, path, partition_by)
+def _stored(spark: SparkSession, df: DataFrame, label: str, target: str | None = None) -> DataFrame:
+    """Replace the table ``label`` in the folder ``target`` and read it back."""
+    path = f"{target or new_work_dir(spark, label)}/{label}"
+    write_table(df, path)
     stored = read_table(spark, path, df.schema)
     return stored.select(*df.columns)
 
 
-def channel_dimension(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+def channel_dimension(
+    spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES, target: str | None = None
+) -> DataFrame:
     """Lifetime profile and tier of every channel; replaces the stored table."""
     dim = dimensions.channel_dimension(inputs.enriched(spark, data_dir), when.first_run_ts)
-    return _stored(spark, dim, "dim_channels")
+    return _stored(spark, dim, "dim_channels", target)
 
 
-def category_dimension(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+def category_dimension(
+    spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES, target: str | None = None
+) -> DataFrame:
     """Profile and tier of every category in every market."""
     dim = dimensions.category_dimension(inputs.enriched(spark, data_dir), when.first_run_ts)
-    return _stored(spark, dim, "dim_categories")
+    return _stored(spark, dim, "dim_categories", target)
 
 
-def daily_trends(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+def daily_trends(
+    spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES, target: str | None = None
+) -> DataFrame:
     """Daily totals, label mix, changes and 7-row means per market."""
     mart = marts.daily_trends(inputs.enriched(spark, data_dir), when.first_run_ts)
-    return _stored(spark, mart, "mart_daily_trends")
+    return _stored(spark, mart, "mart_daily_trends", target)
 
 
-def category_performance(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+def category_performance(
+    spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES, target: str | None = None
+) -> DataFrame:
     """Percentiles, ranks and weighted score per market and category."""
     mart = marts.category_performance(inputs.enriched(spark, data_dir), when.first_run_ts)
-    return _stored(spark, mart, "mart_category_performance")
+    return _stored(spark, mart, "mart_category_performance", target)
 
 
-def channel_rankings(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+def channel_rankings(
+    spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES, target: str | None = None
+) -> DataFrame:
     """Per-market and cross-market channel leaderboards."""
     mart = marts.channel_rankings(inputs.enriched(spark, data_dir), when.first_run_ts)
-    return _stored(spark, mart, "mart_channel_rankings")
+    return _stored(spark, mart, "mart_channel_rankings", target)
 
 
-def viral_patterns(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+def viral_patterns(
+    spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES, target: str | None = None
+) -> DataFrame:
     """Best publish weekday and daypart for 5M+ view rows."""
     mart = marts.viral_patterns(inputs.enriched(spark, data_dir), when.first_run_ts)
-    return _stored(spark, mart, "mart_viral_analysis")
+    return _stored(spark, mart, "mart_viral_analysis", target)
 
 
 # ----------------------------------------------------------- quality
@@ -187,10 +199,11 @@ def staging_gate_counts(raw: DataFrame, cats: DataFrame) -> list[DataFrame]:
 
 
 def built_tables(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> dict[str, DataFrame]:
-    """The fact, dimensions, marts and metrics over raw_videos, unstored."""
-    rows = inputs.enriched(spark, data_dir)
+    """The fact, dimensions, marts and metrics over raw_videos, each written
+    once, so that the checks on them read stored tables."""
+    rows = materialize(inputs.enriched(spark, data_dir).drop(*inputs.LONG_TEXTS), "enriched")
     ts = when.first_run_ts
-    return {
+    tables = {
         "fct_trending_videos": trending_fact(rows, ts),
         "dim_channels": dimensions.channel_dimension(rows, ts),
         "dim_categories": dimensions.category_dimension(rows, ts),
@@ -200,6 +213,7 @@ def built_tables(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERI
         "mart_channel_rankings": marts.channel_rankings(rows, ts),
         "data_quality_metrics": quality.quality_metrics(rows, ts),
     }
+    return {name: materialize(df, name) for name, df in tables.items()}
 
 
 def mart_gate_counts(tables: dict[str, DataFrame], clean: DataFrame, flat: DataFrame,
@@ -400,7 +414,7 @@ def check_channel_orphans(spark: SparkSession, data_dir: str, when: Deliveries =
 
 def check_label_values(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
     """Tier labels outside their accepted lists."""
-    rows = inputs.enriched(spark, data_dir)
+    rows = materialize(inputs.enriched(spark, data_dir).drop(*inputs.LONG_TEXTS), "enriched")
     tiers = [
         ("channel_dimension", dimensions.channel_dimension(rows, when.first_run_ts), "channel_tier", CHANNEL_TIERS),
         ("channel_history_update", _history_after_update(spark, data_dir, when, store=False), "channel_tier", CHANNEL_TIERS),
@@ -542,6 +556,16 @@ def channel_weekly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.channel_weekly_momentum(_fact(spark, data_dir))
 
 
+def channel_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of a channel's trending videos that still trend a week later."""
+    return analysis.channel_retention(inputs.clean(spark, data_dir))
+
+
+def category_trend_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising and fading categories: this week's share against earlier weeks'."""
+    return analysis.category_trend_lift(_fact(spark, data_dir))
+
+
 def video_country_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order in which each video reached markets."""
     return analysis.video_country_path(_fact(spark, data_dir))

@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from trendspark.schemas import RAW_CATEGORY_SCHEMA, RAW_VIDEO_SCHEMA
 
 
+STREAM_BATCH_BYTES = 64 * 2**30
+
+
 class SchemaMismatch(ValueError):
     """Stored columns do not match the declared schema."""
 
@@ -52,15 +55,16 @@ def read_raw_categories(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_raw_videos(
-    spark: SparkSession, path: str, max_files_per_trigger: int = 1
+    spark: SparkSession, path: str, max_bytes_per_trigger: int = STREAM_BATCH_BYTES
 ) -> DataFrame:
     """Raw trending deliveries as a file stream with the declared schema.
 
     ``path`` is a folder or a glob of delivery files; files are taken oldest
-    first, ``max_files_per_trigger`` at a time, so deliveries arrive in order.
+    first, as many at a time as ``max_bytes_per_trigger`` allows, so many
+    small deliveries share a micro-batch and a backlog is cut into several.
     """
     return (
         spark.readStream.schema(RAW_VIDEO_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(path)
     )

@@ -1,7 +1,7 @@
 """Streaming loads: the fact, per-day market counts and the quality profile.
 
-Each stream reads delivery files with the declared schema, one file per
-micro-batch in arrival order, and keeps its progress in a checkpoint folder.
+Each stream reads delivery files with the declared schema in arrival order, in
+micro-batches of bounded size, and keeps its progress in a checkpoint folder.
 Sinks are idempotent per micro-batch, so a batch that is replayed after a
 failure rewrites the same rows instead of adding them again:
 
