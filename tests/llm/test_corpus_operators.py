@@ -274,3 +274,13 @@ def test_conversations_are_rebuilt_from_quotes(spark):
         6: (6, 0, None, "Alone"), 7: (7, 0, None, ""), None: (None, 0, None, "no id"),
     }
     assert {r.turn for r in rows if r.message_id == 5} == {"<|im_start|>user\nAnd now?<|im_end|>"}
+
+
+def test_unwanted_texts_are_filtered_before_any_shuffle(spark):
+    texts = documents(spark, [f"text {i}" for i in range(200)] + [None]).select("doc_id", "text")
+    wanted = spark.createDataFrame([(3,), (3,), (77,), (None,), (999,)], "doc_id long")
+    with_null = texts.union(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    found = near_duplicates._texts_of(with_null, wanted)
+    assert Counter(r.text for r in found.collect()) == {"text 3": 1, "text 77": 1, "no id": 1}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Join Inner")

@@ -107,18 +107,23 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Most texts whose id is not in ``ids`` go before any shuffle: the ids are
-    hashed into a bitmap that takes 4 MiB at most, however many there are, so
-    it can be broadcast.  All texts that are asked for stay."""
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose id is in ``ids``.  Most others go before any shuffle: the
+    ids are hashed into a bitmap that takes 4 MiB at most, however many there
+    are, so it can be broadcast.  An exact join follows."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
-    place = bit.alias("bit")
-    maps = ids.select(place).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    ids = ids.select("doc_id", bit.alias("bit")).distinct()
+    part = F.bitmap_bucket_number("bit").alias("part")
+    maps = ids.groupBy(part).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     found = texts.withColumn("bit", bit).join(F.broadcast(maps), F.bitmap_bucket_number("bit") == F.col("part"))
-    return found.where(
+    found = found.where(
         "shiftright(cast(conv(hex(substring(bits, cast(bitmap_bit_position(bit) div 8 as int) + 1, 1)), 16, 10) as int),"
         " cast(bitmap_bit_position(bit) % 8 as int)) % 2 = 1"
-    ).select(*texts.columns)
+    ).select(*texts.columns, "part")
+    # Asking for the bitmap's own column keeps Spark from moving the exact join
+    # in front of the bitmap, where it would shuffle every text.
+    exact = F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.part") == F.col("w.part"))
+    return found.alias("t").join(ids.select("doc_id", part).alias("w"), exact, "left_semi").select(*texts.columns)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -250,8 +255,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         members.select("set_id").distinct().join(distinct, "set_id").select("set_id", F.col("first_id").alias("doc_id")),
         "candidates",
     )
-    known = _likely(texts, wanted).alias("t").join(wanted.select("doc_id").distinct().alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")), "left_semi")
-    sets = known.mapInArrow(_shingle, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    sets = _texts_of(texts, wanted).mapInArrow(_shingle, "set_id long, shingles binary").dropDuplicates(["set_id"])
     sets = materialize(sets, "shingle-sets")
 
     # Stars settle large groups, for as long as each round halves what is left.
