@@ -25,6 +25,7 @@ MIN_WORDS = 50
 MIN_GROUP = 100
 CENTRAL = 0.75
 STEPS = 3
+PARTS = 32
 # For five statistics: the subset's covariance is this much too small for
 # normal data, and a normal text is farther out once in a hundred million.
 CONSISTENCY = 1.41
@@ -91,6 +92,14 @@ def _inverted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang_": frame["lang_"], "source_": frame["source_"], "center": list(center), "inverse": list(np.linalg.inv(spread).reshape(-1, p * p))})
 
 
+def _per_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with the one row of their language and source.  Each group's
+    rows are dealt over ``PARTS`` tasks, so a source that holds a third of all
+    texts is never in one."""
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.join(copies, ["lang_", "source_", "part"], how)
+
+
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Counts and verdict of every row.
 
@@ -113,7 +122,8 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     passing = counted.where("not base_failed")
     key = [F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(f"{c}_") for c in ("lang", "source")]
     sizes = passing.groupBy(*key).count().where(F.col("count") >= MIN_GROUP).select("lang_", "source_", F.lit(True).alias("large"))
-    groups = counted.select("*", *key).join(sizes, ["lang_", "source_"], "left")
+    part = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(PARTS)).cast("int").alias("part")
+    groups = _per_group(counted.select("*", *key, part), sizes, "left")
     groups = groups.withColumn("source_", F.when(F.col("large"), F.col("source_")).otherwise("small")).drop("large", "lang", "source")
     groups = materialize(groups, "quality-groups")
 
@@ -128,9 +138,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     for _ in range(STEPS + 1):
         shape = central.groupBy("lang_", "source_").agg(*moments).where(F.col("n") >= CENTRAL * MIN_GROUP * 0.9)
         fitted = materialize(shape.mapInPandas(_inverted, columns), "quality-shape")
-        ranked = groups.where("not base_failed").join(fitted, ["lang_", "source_"]).withColumn("distance", _distance(p))
+        ranked = _per_group(groups.where("not base_failed"), fitted).withColumn("distance", _distance(p))
         cut = ranked.groupBy("lang_", "source_").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("cut"))
-        central = ranked.join(cut, ["lang_", "source_"]).where("distance <= cut")
-    judged = groups.join(fitted, ["lang_", "source_"], "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(p)))
+        central = _per_group(ranked, cut).where("distance <= cut")
+    judged = _per_group(groups, fitted, "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(p)))
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= FAR, F.lit(True))
     return judged.select("doc_id", *COUNTS, "base_failed", "distance", kept.alias("kept"))
