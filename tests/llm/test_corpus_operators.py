@@ -276,6 +276,22 @@ def test_conversations_are_rebuilt_from_quotes(spark):
     assert {r.turn for r in rows if r.message_id == 5} == {"<|im_start|>user\nAnd now?<|im_end|>"}
 
 
+def test_replies_may_quote_parts_and_answer_in_between(spark):
+    """The messages are made up for the test."""
+    messages = [
+        (1, "Hi all,\nthe first line is here\nand a second one\n\nA paragraph\nof two lines\n\nThanks"),
+        (2, "Hi all,\n\nThanks"),
+        (3, "> and a second one\none line"),
+        (4, "> A paragraph of\n> two lines\na paragraph, wrapped anew"),
+        (5, "> the first line is here\nyes\n> Thanks\nwelcome"),
+        (6, "> Hi all,\n> this came from somewhere else\nno known message"),
+        (7, "> yes\n>\n> welcome\nwhole answers"),
+    ]
+    rows = link_quotations(spark.createDataFrame([(i, "user", t) for i, t in messages], "message_id long, role string, text string")).collect()
+    assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: None, 7: 5}
+    assert {r.content for r in rows if r.message_id == 5} == {"yes\nwelcome"}
+
+
 def test_unwanted_texts_are_filtered_before_any_shuffle(spark):
     texts = documents(spark, [f"text {i}" for i in range(200)] + [None]).select("doc_id", "text")
     wanted = spark.createDataFrame([(3,), (3,), (77,), (None,), (999,)], "doc_id long")

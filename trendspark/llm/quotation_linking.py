@@ -1,8 +1,9 @@
 """Conversations from quoted replies, in Spark SQL only.
 
 Mail and forum replies quote what they answer.  A message's lines are parsed
-by quote level; runs of lines at level one are passages of the message it
-answers.  Normalised passages are hashed and joined to the latest earlier
+by quote level; lines at level one are passages of the message it answers, one
+by one, as paragraphs and as whole runs, so a reply may quote parts and answer
+in between.  Normalised passages are hashed and joined to the latest earlier
 message that wrote them.  Following replies to their root gives conversations,
 and messages keep only their own words.
 """
@@ -20,32 +21,56 @@ IDS_PER_RANGE = 1 << 30
 
 
 def _lines() -> Column:
-    """Lines with their quote level, without attributions and blank lines."""
+    """Lines with their quote level, without attributions.  ``plain`` is a
+    line's normalised text, empty for blank lines."""
 
     def parse(line: Column) -> Column:
         mark = F.regexp_extract(line, QUOTE, 0)
-        return F.struct(F.length(F.regexp_replace(mark, "[^>]", "")).alias("level"), F.regexp_replace(line, QUOTE, "").alias("text"))
+        text = F.regexp_replace(line, QUOTE, "")
+        plain = F.lower(F.trim(F.regexp_replace(text, r"[\s\u0001]+", " ")))
+        return F.struct(F.length(F.regexp_replace(mark, "[^>]", "")).alias("level"), text.alias("text"), plain.alias("plain"))
 
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), parse)
-    return F.filter(lines, lambda x: (F.trim(x["text"]) != "") & ~x["text"].rlike(ATTRIBUTION))
+    return F.filter(lines, lambda x: ~x["text"].rlike(ATTRIBUTION))
 
 
 def _passages(level: int) -> Column:
-    """Hashes of the runs of neighbouring lines at one quote level.  Other
-    lines become a mark that cuts the joined text into runs."""
-    marked = F.transform("lines", lambda x: F.when(x["level"] == level, F.regexp_replace(x["text"], "\u0001", " ")).otherwise("\u0001"))
-    runs = F.split(F.lower(F.array_join(marked, " ")), "\u0001")
-    runs = F.transform(runs, lambda run: F.trim(F.regexp_replace(run, r"\s+", " ")))
-    return F.array_distinct(F.transform(F.filter(runs, lambda run: run != ""), lambda run: F.xxhash64(run)))
+    """Passages at one quote level: each line, each paragraph and each whole
+    run of neighbouring lines, as (passage, size, run, line) with the hash of
+    its normalised text.  Other levels' lines become a mark that cuts the
+    joined text into runs."""
+    mark = "\u0001"
+    marked = F.transform("lines", lambda x: F.when((x["level"] == level) | (x["plain"] == ""), x["plain"]).otherwise(mark))
+    runs = F.transform(F.split(F.array_join(marked, "\n"), mark), lambda run: F.trim(run, F.lit("\n")))
+
+    def parts(run: Column, number: Column) -> Column:
+        def passage(text: Column, line: bool) -> Column:
+            text = F.regexp_replace(text, "\n+", " ")
+            return F.struct(F.xxhash64(text).alias("passage"), F.length(text).alias("size"), number.alias("run"), F.lit(line).alias("line"))
+
+        # A paragraph of one line and a run of one paragraph are there already.
+        paragraphs = F.filter(F.split(run, "\n\n+"), lambda x: x.contains("\n"))
+        whole = F.filter(F.array(run), lambda x: x.contains("\n\n"))
+        return F.concat(
+            F.transform(F.split(run, "\n+"), lambda x: passage(x, True)),
+            F.transform(F.concat(paragraphs, whole), lambda x: passage(x, False)),
+        )
+
+    return F.array_distinct(F.flatten(F.transform(F.filter(runs, lambda run: run != ""), parts)))
 
 
 def _answered(messages: DataFrame, ids_per_range: int) -> DataFrame:
-    """(message_id, parent_id): the latest earlier message that wrote a quoted
-    passage.  Passages are searched within ranges of ids, and one row a range
-    carries the latest writer on, so a passage that a third of all messages
-    hold is never sorted in one task."""
-    wrote = messages.select(F.explode("own").alias("passage"), "message_id", F.col("message_id").alias("writer"))
-    asked = messages.select(F.explode("quoted").alias("passage"), "message_id", F.lit(None).cast("long").alias("writer"))
+    """(message_id, parent_id): the latest earlier message that wrote the
+    longest known passage of a quote.  A quote with a longer line that nobody
+    wrote comes from elsewhere, though its greeting may be known.
+
+    Passages are searched within ranges of ids, and one row a range carries the
+    latest writer on, so a passage that a third of all messages hold is never
+    sorted in one task."""
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("size", "int"), ("run", "int"), ("line", "boolean"))]
+    wrote = messages.select(F.explode("own").alias("passage"), "message_id", F.col("message_id").alias("writer"), *nothing)
+    asked = messages.select(F.explode("quoted").alias("of"), "message_id")
+    asked = asked.select("of.passage", "message_id", F.lit(None).cast("long").alias("writer"), "of.size", "of.run", "of.line")
     events = wrote.union(asked).withColumn("range", F.floor(F.col("message_id") / ids_per_range))
     # At one id the question comes first: a message does not answer itself.
     near = Window.partitionBy("passage", "range").orderBy("message_id", F.col("writer").asc_nulls_first())
@@ -54,7 +79,11 @@ def _answered(messages: DataFrame, ids_per_range: int) -> DataFrame:
     before = Window.partitionBy("passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = latest.withColumn("carried", F.max("latest").over(before)).drop("latest")
     parents = found.join(carried, ["passage", "range"]).withColumn("parent_id", F.coalesce("near", "carried"))
-    return parents.where("parent_id is not null").groupBy("message_id").agg(F.max("parent_id").alias("parent_id"))
+    known = F.when(F.col("parent_id").isNotNull(), F.struct("size", "parent_id"))
+    unknown = F.when(F.col("parent_id").isNull() & F.col("line"), F.col("size"))
+    quotes = parents.groupBy("message_id", "run").agg(F.max(known).alias("known"), F.max(unknown).alias("unknown"))
+    quotes = quotes.where("known is not null and known.size >= coalesce(unknown, 0)")
+    return quotes.groupBy("message_id").agg(F.max("known").alias("known")).select("message_id", "known.parent_id")
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -92,8 +121,9 @@ def link_quotations(messages: DataFrame, ids_per_range: int = IDS_PER_RANGE) ->
     id stands alone.  Rows repeating an id belong to one conversation.
     """
     parsed = messages.select("message_id", "role", "text").withColumn("lines", _lines())
-    parsed = parsed.withColumns({"own": _passages(0), "quoted": _passages(1)})
-    content = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["text"]), "\n")
+    own = F.array_distinct(F.transform(_passages(0), lambda x: x["passage"]))
+    parsed = parsed.withColumns({"own": own, "quoted": _passages(1)})
+    content = F.array_join(F.transform(F.filter("lines", lambda x: (x["level"] == 0) & (x["plain"] != "")), lambda x: x["text"]), "\n")
     parsed = materialize(parsed.select("message_id", F.coalesce("role", F.lit("user")).alias("role"), content.alias("content"), "own", "quoted"), "messages")
     links = materialize(_answered(parsed.where("message_id is not null"), ids_per_range), "answers")
     known = _roots(links).join(links, "message_id")
