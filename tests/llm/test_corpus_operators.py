@@ -292,6 +292,20 @@ def test_replies_may_quote_parts_and_answer_in_between(spark):
     assert {r.content for r in rows if r.message_id == 5} == {"yes\nwelcome"}
 
 
+def test_messages_keep_all_their_own_lines(spark):
+    """The messages are made up for the test."""
+    code = "On Linux, run the following:\n\n    make\n\n\n    make install\n"
+    messages = [
+        (1, code, code),
+        (2, "On Monday, someone wrote:\n\n> make\n\nOn Linux, too:\n\n  yes\n\n> make install\n\n", "On Linux, too:\n\n  yes"),
+        (3, "> On Linux, run the following:\nwhere?", "where?"),
+        (4, "\n> make\n\n", ""),
+    ]
+    rows = link_quotations(spark.createDataFrame([(i, "user", t) for i, t, _ in messages], "message_id long, role string, text string")).collect()
+    assert {r.message_id: r.content for r in rows} == {i: content for i, _, content in messages}
+    assert {r.message_id: r.parent_id for r in rows} == {1: None, 2: 1, 3: 1, 4: 1}
+
+
 def test_unwanted_texts_are_filtered_before_any_shuffle(spark):
     texts = documents(spark, [f"text {i}" for i in range(200)] + [None]).select("doc_id", "text")
     wanted = spark.createDataFrame([(3,), (3,), (77,), (None,), (999,)], "doc_id long")

@@ -21,26 +21,53 @@ IDS_PER_RANGE = 1 << 30
 
 
 def _lines() -> Column:
-    """Lines with their quote level, without attributions.  ``plain`` is a
-    line's normalised text, empty for blank lines."""
+    """All lines with their place and quote level.  ``plain`` is a line's
+    normalised text, empty for blank lines."""
 
-    def parse(line: Column) -> Column:
+    def parse(line: Column, at: Column) -> Column:
         mark = F.regexp_extract(line, QUOTE, 0)
         text = F.regexp_replace(line, QUOTE, "")
         plain = F.lower(F.trim(F.regexp_replace(text, r"[\s\u0001]+", " ")))
-        return F.struct(F.length(F.regexp_replace(mark, "[^>]", "")).alias("level"), text.alias("text"), plain.alias("plain"))
+        level = F.length(F.regexp_replace(mark, "[^>]", ""))
+        return F.struct(at.alias("at"), level.alias("level"), text.alias("text"), plain.alias("plain"))
 
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), parse)
-    return F.filter(lines, lambda x: ~x["text"].rlike(ATTRIBUTION))
+    return F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), parse)
+
+
+def _attributions() -> Column:
+    """Places of the lines that say whom the next line quotes: that line, blank
+    ones aside, is one level deeper."""
+
+    def introduces(x: Column, i: Column) -> Column:
+        return x["text"].rlike(ATTRIBUTION) & F.coalesce(F.get("said", i + 1)["level"] == x["level"] + 1, F.lit(False))
+
+    return F.transform(F.filter("said", introduces), lambda x: x["at"])
+
+
+def _content() -> Column:
+    """The message's own lines, blank ones included.  Blank lines that only part
+    its first or last words from a quote go with the quote."""
+    own = lambda x: (x["level"] == 0) & ~F.array_contains("attributions", x["at"])
+    places = lambda keep: F.transform(F.filter("lines", keep), lambda x: x["at"])
+    words, quotes = places(lambda x: own(x) & (x["plain"] != "")), places(lambda x: ~own(x))
+    first = F.coalesce(F.array_min(words), F.size("lines"))
+    last = F.coalesce(F.array_max(words), F.lit(-1))
+    edges = F.struct(
+        F.when(F.array_min(quotes) < first, first).otherwise(0).alias("first"),
+        F.when(F.array_max(quotes) > last, last).otherwise(F.size("lines")).alias("last"),
+    )
+    kept = F.transform(F.array(edges), lambda e: F.filter("lines", lambda x: own(x) & x["at"].between(e["first"], e["last"])))
+    return F.array_join(F.transform(kept[0], lambda x: x["text"]), "\n")
 
 
 def _passages(level: int) -> Column:
     """Passages at one quote level: each line, each paragraph and each whole
     run of neighbouring lines, as (passage, size, run, line) with the hash of
-    its normalised text.  Other levels' lines become a mark that cuts the
-    joined text into runs."""
+    its normalised text.  Attributions and other levels' lines become a mark
+    that cuts the joined text into runs."""
     mark = "\u0001"
-    marked = F.transform("lines", lambda x: F.when((x["level"] == level) | (x["plain"] == ""), x["plain"]).otherwise(mark))
+    here = lambda x: (x["level"] == level) & ~F.array_contains("attributions", x["at"])
+    marked = F.transform("lines", lambda x: F.when(here(x) | (x["plain"] == ""), x["plain"]).otherwise(mark))
     runs = F.transform(F.split(F.array_join(marked, "\n"), mark), lambda run: F.trim(run, F.lit("\n")))
 
     def parts(run: Column, number: Column) -> Column:
@@ -121,10 +148,10 @@ def link_quotations(messages: DataFrame, ids_per_range: int = IDS_PER_RANGE) ->
     id stands alone.  Rows repeating an id belong to one conversation.
     """
     parsed = messages.select("message_id", "role", "text").withColumn("lines", _lines())
+    parsed = parsed.withColumn("said", F.filter("lines", lambda x: x["plain"] != "")).withColumn("attributions", _attributions())
     own = F.array_distinct(F.transform(_passages(0), lambda x: x["passage"]))
     parsed = parsed.withColumns({"own": own, "quoted": _passages(1)})
-    content = F.array_join(F.transform(F.filter("lines", lambda x: (x["level"] == 0) & (x["plain"] != "")), lambda x: x["text"]), "\n")
-    parsed = materialize(parsed.select("message_id", F.coalesce("role", F.lit("user")).alias("role"), content.alias("content"), "own", "quoted"), "messages")
+    parsed = materialize(parsed.select("message_id", F.coalesce("role", F.lit("user")).alias("role"), _content().alias("content"), "own", "quoted"), "messages")
     links = materialize(_answered(parsed.where("message_id is not null"), ids_per_range), "answers")
     known = _roots(links).join(links, "message_id")
     out = parsed.drop("own", "quoted").join(known, "message_id", "left")
