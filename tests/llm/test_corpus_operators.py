@@ -166,6 +166,18 @@ def test_secrets_have_their_places(spark):
     assert masked[n] == "é [SECRET]' and [SECRET]" and masked[n + 3] == "use [SECRET] now" and masked[0] is None
 
 
+def test_harmless_parts_excuse_only_themselves(spark):
+    """The credentials are made up for the test."""
+    token = "aB3xK9mQ2vL7pR5tY8wZ1cD4"
+    secret = [f"com/services/T024BE7LD/B024BE7LE/{token}", f"2024-05-17-{token}", f"example_{token}", "aB3xK9mQ2v/L7pR5tY8wZ1c/D4eF6gH7jK8n", f"usr/lib/{token}"]
+    harmless = [
+        "/usr/lib/python3/dist-packages/setuptools/command2", "2024-05-17-nightly-build-report-12", "your-api-key-example-0000xxxxxxxx",
+        "com/services/T024BE7LD/XXXXXXXXXXXXXXXXXXXXXXXX", "src/getElementById/v2/testCase17",
+    ]
+    rows = secret_scan.find_secrets(documents(spark, secret + harmless)).collect()
+    assert {r.doc_id for r in rows if r.spans} == set(range(len(secret)))
+
+
 def test_incremental_entropy_equals_counting(spark):
     rng = random.Random(8)
     values = ["".join(rng.choice("abcdef0123") for _ in range(rng.randint(20, 90))) for _ in range(50)]

@@ -4,8 +4,8 @@ Patterns find assigned passwords and keys, cloud access ids and long
 hexadecimal strings.  Other random-looking strings are found by the Shannon
 entropy of a window that slides over each candidate: the sum over character
 counts is updated for the character that enters and the one that leaves.
-Each character class has its own threshold, and an allow-list keeps known
-harmless forms out.
+Each character class has its own threshold.  An allow-list takes known harmless
+parts out of a candidate; what is left of it is judged.
 """
 
 from __future__ import annotations
@@ -26,12 +26,11 @@ WINDOW = 20
 PART = 256
 # Bits per character a window must reach; 20 distinct characters have 4.32.
 HEX_BITS, TOKEN_BITS = 3.0, 3.7
-# Harmless forms: dates and versions, dashed words, repeated placeholders, paths.
+# Harmless parts: placeholders, and words or short numbers between separators,
+# as in paths, dates, versions and dashed names.
 ALLOWED = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    r"^(?:[A-Za-z]+[-_/])+[A-Za-z]*[0-9]{0,4}$",
     r"(?i)example|sample|dummy|placeholder|x{6,}",
-    r"^/?(?:[A-Za-z0-9_-]{1,16}/){2,}",
+    r"(?<![A-Za-z0-9+])[A-Z]*+[a-z]*+(?:[A-Z][a-z]++)*+[0-9]{0,4}(?![A-Za-z0-9+])",
 )
 
 
@@ -91,15 +90,20 @@ def max_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _random_looking(value: Column) -> Column:
-    """Whether any window of a candidate reaches its class's threshold.  Long
-    candidates are cut into overlapping parts, so time follows length."""
-    allowed = F.lit(False)
+    """Whether any window of a candidate, without its harmless parts, reaches
+    its class's threshold.  Long candidates are cut into overlapping parts, so
+    time follows length."""
+    rest = value
     for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
-    bits = F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(TOKEN_BITS)
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(value) - WINDOW + 1), F.lit(PART - WINDOW + 1))
-    high = F.exists(starts, lambda k: max_entropy(F.substring(value, k, F.lit(PART))) >= bits)
-    return (F.length(value) >= WINDOW) & value.rlike(MIXED) & ~allowed & high
+        rest = F.regexp_replace(rest, pattern, "")
+    rest = F.regexp_replace(rest, "^[+/_-]++|(?<![+/_-])[+/_-]++$", "")
+
+    def high(left: Column) -> Column:
+        bits = F.when(left.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(TOKEN_BITS)
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(left) - WINDOW + 1), F.lit(PART - WINDOW + 1))
+        return (F.length(left) >= WINDOW) & F.exists(starts, lambda k: max_entropy(F.substring(left, k, F.lit(PART))) >= bits)
+
+    return (F.length(value) >= WINDOW) & value.rlike(MIXED) & F.exists(F.array(rest), high)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
