@@ -246,6 +246,21 @@ def test_quality_rules_count_and_reject_outliers(spark):
     assert all(r.kept and r.distance is None for r in few)
 
 
+def test_one_repeated_line_does_not_reject_a_short_text(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, rng.randint(60, 140)) for _ in range(300)]
+    line = prose(rng, 13)
+    short = "\n".join([line, prose(rng, 36), line])
+    rows = {r.doc_id: r for r in quality_rules.judge_quality(documents(spark, [*texts, short])).collect()}
+    assert rows[300].kept and (rows[300].n_dup_lines, rows[300].n_repeat_words) == (1, 26)
+
+
+def test_normal_texts_are_rejected_once_in_a_million():
+    x = quality_rules.FAR
+    beyond = math.erfc(math.sqrt(x / 2)) + math.sqrt(2 * x / math.pi) * math.exp(-x / 2) * (1 + x / 3)
+    assert len(quality_rules.LEAST_SPREAD) == 5 and math.isclose(beyond, 1e-6, rel_tol=0.01)
+
+
 def test_archives_return_what_was_written(spark, workdir):
     html = ["<p>é</p>", None, "", "<p>é</p>", "a\r\n\r\nb" * 500, *(f"<html>{i} {'text ' * 50}</html>" for i in range(40))]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://example.com/ü {i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -27,9 +27,9 @@ CENTRAL = 0.75
 STEPS = 3
 PARTS = 32
 # For five statistics: the subset's covariance is this much too small for
-# normal data, and a normal text is farther out once in a hundred million.
+# normal data, and a normal text is farther out once in a million (chi-square).
 CONSISTENCY = 1.41
-FAR = 45.0
+FAR = 35.89
 # Spread that a statistic has at least; many are zero on most texts.
 LEAST_SPREAD = (0.3, 0.05, 0.05, 0.05, 0.1)
 SYMBOLS, SPACES = "#*$%&|<>", " \t\n\v\f\r"
@@ -66,13 +66,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _statistics() -> list:
+    """Roughly normal statistics.  One repeated line is a large share of a short
+    text by chance, so repetition is set against ``MIN_WORDS`` more words."""
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return [
         F.log1p("n_words"),
         F.log(chars / words),
         F.sqrt(F.col("n_symbols") / chars),
-        F.sqrt(F.col("n_dup_lines") / words),
-        F.sqrt(F.col("n_repeat_words") / words),
+        F.sqrt(F.col("n_dup_lines") / (words + MIN_WORDS)),
+        F.sqrt(F.col("n_repeat_words") / (words + MIN_WORDS)),
     ]
 
 
