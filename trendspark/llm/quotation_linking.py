@@ -115,23 +115,19 @@ def _answered(messages: DataFrame, ids_per_range: int) -> DataFrame:
 
 def _roots(links: DataFrame) -> DataFrame:
     """(message_id, root_id, depth) of all that answer something.  Each round
-    doubles the distance that every message has climbed."""
-    state = materialize(links.select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).cast("long").alias("depth")), "replies")
-    while True:
+    doubles the distance climbed by every message that is not at its root yet."""
+    first = links.select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("moved"))
+    state = materialize(first, "replies")
+    while not state.where("moved").isEmpty():
         above = state.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("next_id"), F.col("depth").alias("more"))
-        climbed = state.join(above, "root_id", "left")
-        state = materialize(
-            climbed.select(
-                "message_id",
-                F.coalesce("next_id", "root_id").alias("root_id"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next_id").isNotNull().alias("moved"),
-            ),
-            "replies",
+        climbed = state.where("moved").join(above, "root_id", "left").select(
+            "message_id",
+            F.coalesce("next_id", "root_id").alias("root_id"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next_id").isNotNull().alias("moved"),
         )
-        if state.where("moved").isEmpty():
-            return state.drop("moved")
-        state = state.drop("moved")
+        state = materialize(state.where("not moved").union(climbed), "replies")
+    return state.drop("moved")
 
 
 def link_quotations(messages: DataFrame, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
