@@ -12,13 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.llm import decontamination, near_duplicates, quality_classifier, quality_rules, secret_scan, toxicity
+from trendspark.llm import bpe_codec, decontamination, lexical_search, near_duplicates, quality_classifier, quality_rules, secret_scan, toxicity
 from trendspark.llm import sentencepiece_codec, sharding, warc_archive
 from trendspark.llm.labels import fold
 from trendspark.session import new_work_dir
 
 SHARD_BYTES = 64 * 2**20
 MODEL_FILE = "piece_bpe_32k.model"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +48,26 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentencepiece_codec.decode_documents(encoded, model)
 
 
+def word_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Word-end token ids of every document, as digests of the ids and of the
+    text that they decode to; NULL texts count as empty."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    documents = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    tokens = bpe_codec.decode_documents(bpe_codec.encode_documents(documents, definition), definition)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 50)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document, none over 64 MiB of text."""
     return sharding.assign_shards(_table(spark, data_dir, "documents"), SHARD_BYTES)
