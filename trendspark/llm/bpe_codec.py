@@ -13,8 +13,8 @@ from __future__ import annotations
 import json
 import math
 import re
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,18 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
+BLANK = re.compile(r"[\x20\x09-\x0D]")
 CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
-KEPT_TEXTS = 300_000  # encodings that a worker remembers
+# Latin characters, which every version of the character tables treats alike
+# and normalising leaves alone; and chunks with others.
+PLAIN = r"\x21-\x7E\xA1-\u024F"
+HARD = re.compile(rf"[^\x09-\x0D\x20{PLAIN}]")
+HARD_CHUNK = re.compile(rf"(?<![^\x20\x09-\x0D])[{PLAIN}]*+[^\x09-\x0D\x20{PLAIN}][^\x20\x09-\x0D]*")
+BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+MAPPED = "\n"  # begins words whose characters already stand for bytes
+KEPT_WORDS = 400_000  # encodings that a worker remembers
 KEPT_PAIRS = 2_000_000
 KEPT_CHARS = 64  # longer words are rare and not remembered
 BATCH_CHARS = 4_000_000
@@ -34,6 +42,26 @@ BATCH_IDS = 1_000_000
 _codecs: dict[int, Codec] = {}
 
 
+class Recent(dict):
+    """Remembers values for texts, and forgets the longest unused ones."""
+
+    def __init__(self, size: int):
+        self.size, self.older = size, {}
+
+    def __missing__(self, text: str):
+        """A value from before the last clearing, or None."""
+        value = self.older.get(text)
+        return value if value is None else self.keep(text, value)
+
+    def keep(self, text: str, value):
+        if len(text) <= KEPT_CHARS:
+            if 2 * len(self) >= self.size:
+                self.older = dict(self)
+                self.clear()
+            self[text] = value
+        return value
+
+
 class SuffixAutomaton:
     """Finds, for every prefix of a sequence, the entries that are its suffix.
 
@@ -50,11 +78,14 @@ class SuffixAutomaton:
             for symbol in symbols:
                 state = self._extend(state, symbol)
             self.entry[state] = entry
-        # The nearest entry along the suffix links, by growing length.
-        self.shorter = [0] * len(self.link)
+        # The entries that end where a state's longest part does, and where only
+        # a shorter one matched: (entry, length), from the longest.
+        self.ending: list[tuple[tuple[int, int], ...]] = [()] * len(self.link)
+        self.shorter = self.ending[:]
         for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
-            up = self.link[state]
-            self.shorter[state] = up if self.entry[up] >= 0 else self.shorter[up]
+            self.shorter[state] = self.ending[self.link[state]]
+            own = ((self.entry[state], self.length[state]),) if self.entry[state] >= 0 else ()
+            self.ending[state] = own + self.shorter[state] if own else self.shorter[state]
 
     def _add(self, length: int, follow: dict[str, int], link: int) -> int:
         self.next.append(follow)
@@ -87,8 +118,14 @@ class SuffixAutomaton:
         return new
 
 
+def _names(definition: dict) -> pa.Array:
+    """The names of all tokens, by id."""
+    names = {i: t for t, i in definition["model"]["vocab"].items()} | {t["id"]: t["content"] for t in definition["added_tokens"]}
+    return pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
+
+
 def _plain_words(definition: dict) -> regex.Pattern | None:
-    """The word pattern, if printable ASCII needs only it and lower case."""
+    """The word pattern, if plain characters need only it and lower case."""
     rules = (definition["normalizer"] or {}).get("normalizers", [])
     steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
     harmless = [r["type"] in ("NFC", "Lowercase") or r.get("pattern") == {"Regex": "\\s+"} for r in rules]
@@ -125,20 +162,36 @@ class Codec:
         self.ids: dict[str, int] = model["vocab"]
         merges = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
         self.rank = {pair: rank for rank, pair in enumerate(merges)}
-        names = {i: t for t, i in {**self.ids, **self.added}.items()}
-        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
+        self.names = _names(json.loads(definition))
         self.histories: dict[int, list[tuple[float, str, str]]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.known_words: dict[str, list[int]] = {}
-        self.known_chunks: dict[str, list[int]] = {}
+        self.known_ids, self.known_words = Recent(KEPT_WORDS), Recent(KEPT_WORDS)
         self.automaton = SuffixAutomaton({tuple(self._symbols(t)): i for t, i in self.ids.items()})
 
     def _words(self, text: str) -> list[str]:
-        """The words of a text, as characters that stand for its bytes."""
-        if self.plain and text.isascii() and text.isprintable():
-            return self.plain.findall(text.lower())
+        """The words of a text by the library's rules."""
         text = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
-        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(text)]
+        return [MAPPED + word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(text)]
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text; added tokens are words of their own."""
+        words = []
+        for part in self.split_added.split(text) if self.split_added else [text]:
+            if part in self.added:
+                words.append(part)
+            elif self.plain and not HARD.search(part):
+                words += self.plain.findall(part.lower())
+            else:
+                at = 0
+                for match in (HARD_CHUNK if self.plain else CHUNK).finditer(part):
+                    if self.plain:
+                        words += self.plain.findall(part[at : match.start()].lower())
+                        at = match.end()
+                    chunk = match.group()
+                    words += self.known_words[chunk] or self.known_words.keep(chunk, self._words(chunk))
+                if self.plain:
+                    words += self.plain.findall(part[at:].lower())
+        return words
 
     def _symbols(self, name: str) -> list[str]:
         """Single characters; a word's last one carries the word end."""
@@ -188,72 +241,103 @@ class Codec:
         self.pairs[one, two] = apart
         return apart
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word, given as the characters that stand for its bytes."""
-        symbols = self._symbols(word + self.end)
-        automaton, pairs, apart = self.automaton, self.pairs, self.apart
+    def _mapped(self, word: str) -> str:
+        """The characters that stand for a word's bytes."""
+        if word[0] == MAPPED:
+            return word[1:]
+        return word if word.isascii() else BYTES.pre_tokenize_str(word)[0][0]
+
+    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
+        """Ids of each word.  In sorted order a word goes on from what is
+        stored for the beginning that it shares with the one before."""
+        encoded = {}
+        automaton, pairs = self.automaton, self.pairs
         follow, link, length = automaton.next, automaton.link, automaton.length
-        entry, shorter = automaton.entry, automaton.shorter
-        last, starts = [-1], [0]  # of every prefix
-        state = matched = at = 0
-        for symbol in symbols:
-            at += 1
-            # The state of the longest suffix that is part of an entry.
-            target = follow[state].get(symbol)
-            while target is None and state:
-                state = link[state]
-                matched = length[state]
-                target = follow[state].get(symbol)
-            state, matched = (0, 0) if target is None else (target, matched + 1)
-            # Every entry that ends here, from the longest; just one fits.
-            found = state if entry[state] >= 0 and length[state] <= matched else shorter[state]
-            while found:
-                token, start = entry[found], at - length[found]
-                pair = last[start], token
-                fits = pairs.get(pair)
-                if apart(*pair) if fits is None else fits:
+        # Of every prefix: its last token, that token's length, and the state
+        # and length of its longest suffix that is part of an entry.
+        last, sizes, states, matches = prefixes = [-1], [0], [0], [0]
+        stored = ""
+        for mapped, word in sorted((self._mapped(word), word) for word in words):
+            at = 0
+            for one, two in zip(stored, mapped[:-1]):
+                if one != two:
                     break
-                found = shorter[found]
-            else:
-                raise ValueError(f"the vocabulary lacks a character of {word[:50]!r}")
-            last.append(token)
-            starts.append(start)
-        ids = []
-        while at:
-            ids.append(last[at])
-            at = starts[at]
-        return ids[::-1]
-
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Ids of a text without white space."""
-        ids = []
-        for part in self.split_added.split(chunk) if self.split_added else [chunk]:
-            if part in self.added:
-                ids.append(self.added[part])
-            elif part:
-                for word in self._words(part):
-                    found = self.known_words.get(word)
-                    if found is None:
-                        found = _remember(self.known_words, word, self.encode_word(word))
-                    ids.extend(found)
-        return ids
-
-    def encode(self, text: str, ids: array) -> None:
-        """Append the ids of a whole text to ``ids``."""
-        known = self.known_chunks
-        for chunk in CHUNK.findall(text) if len(text) < BATCH_CHARS else (m.group() for m in CHUNK.finditer(text)):
-            found = known.get(chunk)
-            if found is None:
-                found = _remember(known, chunk, self.encode_chunk(chunk))
-            ids.extend(found)
-
-
-def _remember(known: dict[str, list[int]], text: str, ids: list[int]) -> list[int]:
-    if len(text) <= KEPT_CHARS:
-        if len(known) >= KEPT_TEXTS:
-            known.clear()
-        known[text] = ids
-    return ids
+                at += 1
+            for column in prefixes:
+                del column[at + 1 :]
+            state, matched = states[at], matches[at]
+            # A word's last character carries the word end.
+            for symbol in [*mapped[at:-1], mapped[-1] + self.end]:
+                at += 1
+                target = follow[state].get(symbol)
+                while target is None and state:
+                    state = link[state]
+                    matched = length[state]
+                    target = follow[state].get(symbol)
+                state, matched = (0, 0) if target is None else (target, matched + 1)
+                # Of all entries that end here just one fits what precedes it.
+                for token, size in automaton.ending[state] if length[state] == matched else automaton.shorter[state]:
+                    pair = last[at - size], token
+                    fits = pairs.get(pair)
+                    if self.apart(*pair) if fits is None else fits:
+                        break
+                else:
+                    raise ValueError(f"the vocabulary lacks a character of {word[:50]!r}")
+                last.append(token)
+                sizes.append(size)
+                states.append(state)
+                matches.append(matched)
+            stored = mapped[:-1]
+            ids = []
+            while at:
+                ids.append(last[at])
+                at -= sizes[at]
+            encoded[word] = ids[::-1]
+        return encoded
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of short texts one after another, and the number of each."""
+        words, ends = [], [0]
+        for text in texts:
+            words += self.words(text)
+            ends.append(len(words))
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        each = [(self.added[word],) if word in self.added else self.known_ids[word] for word in distinct]
+        new = self.encode_words([word for word, ids in zip(distinct, each) if ids is None])
+        each = [self.known_ids.keep(word, new[word]) if ids is None else ids for word, ids in zip(distinct, each)]
+        sizes = np.fromiter(map(len, each), np.int64, len(each))
+        flat = np.fromiter(chain.from_iterable(each), np.int32, sizes.sum())
+        at = coded.indices.to_numpy()
+        stops = np.concatenate([[0], np.cumsum(sizes[at])])
+        places = np.repeat((np.cumsum(sizes) - sizes)[at] - stops[:-1], sizes[at]) + np.arange(stops[-1])
+        return flat[places], np.diff(stops[ends])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts of any length, and the number of each; giant texts
+        are cut between words to bound memory."""
+        ids, counts = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
+        waiting: list[tuple[int, str]] = []
+        size = 0
+        for number, text in enumerate(texts):
+            start = 0
+            while start < len(text):
+                blank = BLANK.search(text, start + BATCH_CHARS)
+                stop = blank.start() if blank else len(text)
+                waiting.append((number, text[start:stop]))
+                size, start = size + stop - start, stop
+                if size >= BATCH_CHARS:
+                    self._flush(waiting, ids, counts)
+                    size = 0
+        self._flush(waiting, ids, counts)
+        return np.concatenate(ids), counts
+
+    def _flush(self, waiting: list[tuple[int, str]], ids: list[np.ndarray], counts: np.ndarray) -> None:
+        if waiting:
+            found, sizes = self._encode([text for _, text in waiting])
+            ids.append(found)
+            np.add.at(counts, [number for number, _ in waiting], sizes)
+            waiting.clear()
 
 
 def _codec(definition: str) -> Codec:
@@ -264,9 +348,9 @@ def _codec(definition: str) -> Codec:
     return _codecs[key]
 
 
-def _pieces(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``limit`` characters or ids."""
-    total = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False))
+def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` ids."""
+    total = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         done = total[start - 1] if start else 0
@@ -275,6 +359,13 @@ def _pieces(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.R
         start = stop
 
 
+def _lists(values: pa.Array, counts: np.ndarray, like: pa.Array) -> pa.ListArray:
+    """Lists of ``counts`` values each, NULL where ``like`` is."""
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    missing = np.append(like.is_null().to_numpy(zero_copy_only=False), False)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32(), mask=missing), values)
+
+
 def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id`` and ``ids`` (the token ids of the whole text) of every row.
 
@@ -287,17 +378,10 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _codec(definition)
-        for whole in batches:
-            for batch in _pieces(whole, pc.utf8_length(whole.column("text")), BATCH_CHARS):
-                ids, ends = array("i"), [0]
-                texts = batch.column("text")
-                for text in texts:
-                    if text.is_valid:
-                        own.encode(text.as_py(), ids)
-                    ends.append(len(ids))
-                offsets = pa.array(ends, pa.int32(), mask=np.append(texts.is_null().to_numpy(zero_copy_only=False), False))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
+        for batch in batches:
+            texts = batch.column("text")
+            ids, counts = own.encode(pc.fill_null(texts, "").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(pa.array(ids), counts, texts)], ["doc_id", "ids"])
 
     schema = T.StructType([documents.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return documents.select("doc_id", "text").mapInArrow(encode, schema)
@@ -312,13 +396,12 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
     rows = encoded.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _codec(definition).names
+        names = _names(json.loads(definition))
         for whole in batches:
-            for batch in _pieces(whole, pc.list_value_length(whole.column("ids")), BATCH_IDS):
+            for batch in _slices(whole, BATCH_IDS):
                 ids = batch.column("ids")
-                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
-                offsets = pa.array(ends, pa.int32(), mask=np.append(ids.is_null().to_numpy(zero_copy_only=False), False))
-                tokens = pa.ListArray.from_arrays(offsets, names.take(ids.flatten()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(tokens, " ")], [*batch.schema.names, "text"])
+                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+                texts = pc.binary_join(_lists(names.take(ids.flatten()), counts, ids), " ")
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
