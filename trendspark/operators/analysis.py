@@ -235,15 +235,11 @@ def category_trend_lift(fact: DataFrame, weeks_before: int = 4) -> DataFrame:
 
 
 def video_country_path(fact: DataFrame) -> DataFrame:
-    """Markets of each video in order of their first trending date."""
-    firsts = (
-        fact.where(F.col("country_code").isNotNull())
-        .groupBy("video_id", "country_code")
-        .agg(F.min("trending_date").alias("first_date"))
-    )
-    path = firsts.groupBy("video_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_date", "country_code"))).alias("_steps")
-    )
+    """Markets of each video in order of their first trending date; a video
+    without a known market has an empty path."""
+    firsts = fact.groupBy("video_id", "country_code").agg(F.min("trending_date").alias("first_date"))
+    step = F.when(F.col("country_code").isNotNull(), F.struct("first_date", "country_code"))
+    path = firsts.groupBy("video_id").agg(F.sort_array(F.collect_list(step)).alias("_steps"))
     return path.select(
         "video_id",
         F.transform("_steps", lambda s: s["country_code"]).alias("path"),
@@ -555,3 +551,24 @@ def market_first_movers(fact: DataFrame) -> DataFrame:
         F.datediff("first_date", "_video_first").alias("days_after_first"),
         (F.col("first_date") == F.col("_video_first")).alias("first_mover"),
     )
+
+
+def trending_survival(fact: DataFrame) -> DataFrame:
+    """Per market, the share of videos that trend longer than a number of days.
+
+    A stay that reaches the latest day of the table may go on, so it counts as
+    at risk for its days so far and never as ended.
+    """
+    latest = fact.agg(F.max("trending_date")).first()[0]
+    stays = fact.groupBy("video_id", "country_code").agg(
+        F.max("trending_date").alias("last_day"),
+        (F.datediff(F.max("trending_date"), F.min("trending_date")) + 1).alias("days"),
+    )
+    lengths = stays.groupBy("country_code", "days").agg(
+        F.count("*").alias("stays"), F.count_if(F.col("last_day") < F.lit(latest)).alias("ended")
+    )
+    # One row a length from here on, so a market's window stays small.
+    market = Window.partitionBy("country_code")
+    risks = lengths.withColumn("at_risk", F.sum("stays").over(market.orderBy(F.col("days").desc())))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(market.orderBy("days"))
+    return risks.select("country_code", "days", "at_risk", "ended", survival.alias("survival"))

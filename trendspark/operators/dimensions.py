@@ -7,6 +7,7 @@ views five times.  Distinct counts are exact.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +68,9 @@ def channel_measures() -> list[Column]:
     ]
 
 
-def finish_channel_profile(measures: DataFrame, key: Column) -> DataFrame:
-    """Add key, span and tier to per-channel measures, in profile order."""
+def finish_channel_profile(measures: DataFrame, key: Column, further: Sequence[str] = ()) -> DataFrame:
+    """Add key, span and tier to per-channel measures, in profile order;
+    ``further`` measures come last."""
     return measures.select(
         key.alias("channel_key"),
         *[
@@ -78,14 +80,19 @@ def finish_channel_profile(measures: DataFrame, key: Column) -> DataFrame:
         F.datediff("last_trending_date", "first_trending_date").alias("trending_span_days"),
         "primary_category",
         channel_tier("avg_views").alias("channel_tier"),
+        *further,
     )
 
 
-def channel_profile(enriched: DataFrame, key: Column | None = None) -> DataFrame:
-    """Lifetime profile and tier per channel (NULL channel is a group)."""
-    measures = enriched.groupBy("channel_title").agg(*channel_measures())
+def channel_profile(
+    enriched: DataFrame, key: Column | None = None, further: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Lifetime profile and tier per channel (NULL channel is a group), with
+    ``further`` named measures behind them."""
+    further = further or {}
+    measures = enriched.groupBy("channel_title").agg(*channel_measures(), *[m.alias(n) for n, m in further.items()])
     return finish_channel_profile(
-        measures, surrogate_key("channel_title") if key is None else key
+        measures, surrogate_key("channel_title") if key is None else key, tuple(further)
     )
 
 

@@ -42,7 +42,10 @@ def fact_key() -> Column:
 
 
 def trending_fact(
-    enriched: DataFrame, run_ts: dt.datetime | str | Column, keep: tuple[str, ...] = ()
+    enriched: DataFrame,
+    run_ts: dt.datetime | str | Column,
+    keep: tuple[str, ...] = (),
+    arrival: tuple[str, ...] = (),
 ) -> DataFrame:
     """Fact rows: one per (video_id, country_code, trending_date).
 
@@ -52,6 +55,8 @@ def trending_fact(
     The key is the MD5 surrogate of the natural key.  Two natural keys that
     hash to one surrogate key fail the job instead of losing a row.  Columns
     named in ``keep`` (such as ``load_timestamp``) follow the fact columns.
+    ``arrival`` names columns that tell, of rows with one load time, which
+    arrived last; it wins before any other tie-break.
     """
     keyed = enriched.withColumn("trending_video_key", fact_key())
     w = Window.partitionBy("trending_video_key")
@@ -61,7 +66,7 @@ def trending_fact(
     # the shuffle.
     newest_first = w.orderBy(
         F.col("load_timestamp").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in TIE_BREAK_COUNTERS],
+        *[F.col(c).desc_nulls_last() for c in (*arrival, *TIE_BREAK_COUNTERS)],
         *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS],
     )
     natural = F.struct(*[F.col(c) for c in FACT_NATURAL_KEY])

@@ -18,6 +18,7 @@ open/close decisions are folded over that short per-channel day sequence
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,23 +38,31 @@ class HistoryOrderError(ValueError):
     """An update is older than versions already stored."""
 
 
-def channel_state(enriched: DataFrame, as_of: dt.date | str) -> DataFrame:
+def channel_state(
+    enriched: DataFrame, as_of: dt.date | str, further: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Channel profiles over rows trending on or before ``as_of``, keyed by
-    channel and ``as_of``."""
+    channel and ``as_of``, with ``further`` named measures behind them."""
     rows = enriched.where(F.col("trending_date") <= date_literal(as_of))
-    return channel_profile(rows, key=surrogate_key(F.col("channel_title"), date_literal(as_of)))
+    return channel_profile(rows, surrogate_key(F.col("channel_title"), date_literal(as_of)), further)
 
 
 def history_initial(
     enriched: DataFrame, as_of: dt.date | str, run_ts: dt.datetime | str
 ) -> DataFrame:
     """First build: one open version per channel from its first trending day."""
-    return channel_state(enriched, as_of).select(
+    return history_first(channel_state(enriched, as_of), run_ts)
+
+
+def history_first(state: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """The first build from a channel state."""
+    return state.select(
         *CHANNEL_PROFILE_COLUMNS,
         F.col("first_trending_date").alias("valid_from"),
         date_literal(OPEN_END).alias("valid_to"),
         F.lit(True).alias("is_current"),
         ts_literal(run_ts).alias("updated_at"),
+        *[c for c in state.columns if c not in CHANNEL_PROFILE_COLUMNS],
     )
 
 
@@ -66,7 +75,8 @@ def changed(old_tier: Column, old_avg: Column, new_tier: Column, new_avg: Column
 
 
 def latest_as_of(history: DataFrame):
-    """Latest day any stored version opened or closed on, or was seen trending."""
+    """Latest day any version opened or closed on, or was seen trending.  The
+    day of the last update may be later; a stored history notes it."""
     closed = F.when(F.col("valid_to") < date_literal(OPEN_END), F.col("valid_to"))
     row = history.agg(F.max("valid_from").alias("a"), F.max(closed).alias("b"), F.max("last_trending_date").alias("c")).first()
     days = [d for d in (row["a"], row["b"], row["c"]) if d is not None]
@@ -79,6 +89,7 @@ def history_update(
     as_of: dt.date | str,
     run_ts: dt.datetime | str,
     tolerance: float = 0.2,
+    applied: dt.date | None = None,
 ) -> DataFrame:
     """Apply one day's channel state (profiles keyed by channel and as_of).
 
@@ -86,12 +97,21 @@ def history_update(
     a version opening at ``as_of``; every other version stays.  Applying the
     same ``as_of`` again changes nothing, a version opened on ``as_of`` is
     replaced rather than closed on its own opening day, and an ``as_of``
-    before the latest stored change is refused.
+    before the latest stored change, or before ``applied`` (the day of the last
+    update), is refused.
+
+    Measures that only the state has become the history's last columns, NULL in
+    the versions that are already there; they never make a version changed.
     """
     as_of_date = dt.date.fromisoformat(str(as_of))
-    latest = latest_as_of(history)
+    latest = max(filter(None, (latest_as_of(history), applied)), default=None)
     if latest is not None and as_of_date < latest:
         raise HistoryOrderError(f"as_of {as_of_date} is before stored versions ({latest})")
+    known = [c for c in history.columns if c not in HISTORY_COLUMNS]
+    new = [c for c in state.columns if c not in CHANNEL_PROFILE_COLUMNS and c not in known]
+    columns = HISTORY_COLUMNS + known + new
+    history = history.withColumns({c: F.lit(None).cast(state.schema[c].dataType) for c in new})
+    state = state.withColumns({c: F.lit(None).cast(history.schema[c].dataType) for c in known if c not in state.columns})
     day = date_literal(as_of_date)
     current = history.where(F.col("is_current"))
     past = history.where(~F.col("is_current"))
@@ -102,13 +122,13 @@ def history_update(
         F.col("valid_from").alias("_c_from"),
         F.lit(True).alias("_c_hit"),
     )
-    new = state.select(
+    states = state.select(
         F.col("channel_title").alias("_s_title"),
         F.col("channel_tier").alias("_s_tier"),
         F.col("avg_views").alias("_s_avg"),
         F.lit(True).alias("_s_hit"),
     )
-    decisions = cur.join(new, F.col("_c_title").eqNullSafe(F.col("_s_title")), "full_outer").select(
+    decisions = cur.join(states, F.col("_c_title").eqNullSafe(F.col("_s_title")), "full_outer").select(
         F.when(F.col("_c_hit"), F.col("_c_title")).otherwise(F.col("_s_title")).alias("channel_title"),
         F.coalesce(F.col("_c_hit"), F.lit(False)).alias("_has_current"),
         F.coalesce(F.col("_s_hit"), F.lit(False)).alias("_has_state"),
@@ -134,12 +154,14 @@ def history_update(
         date_literal(OPEN_END).alias("valid_to"),
         F.lit(True).alias("is_current"),
         ts_literal(run_ts).alias("updated_at"),
+        *known,
+        *new,
     )
     return (
-        past.select(*HISTORY_COLUMNS)
-        .unionByName(kept_current.select(*HISTORY_COLUMNS))
-        .unionByName(closing.select(*HISTORY_COLUMNS))
-        .unionByName(opened.select(*HISTORY_COLUMNS))
+        past.select(*columns)
+        .unionByName(kept_current.select(*columns))
+        .unionByName(closing.select(*columns))
+        .unionByName(opened.select(*columns))
     )
 
 
@@ -151,6 +173,22 @@ def history_as_of(history: DataFrame, day: dt.date | str) -> DataFrame:
     )
 
 
+def with_profile_of_the_day(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Trending rows with the channel version valid on their day.
+
+    A channel's versions, at most one a day, meet its rows in one list, so the
+    join is on the channel alone and each row stays one row.
+    """
+    version = F.struct("valid_from", "valid_to", "channel_key", "channel_tier", F.col("avg_views").alias("channel_avg_views"))
+    versions = history.groupBy("channel_title").agg(F.collect_list(version).alias("_versions"))
+    day = F.col("trending_date")
+    valid = F.filter("_versions", lambda v: (v["valid_from"] <= day) & (day < v["valid_to"]))
+    found = null_safe_join(rows, versions, ["channel_title"]).withColumn("_version", F.get(valid, F.lit(0)))
+    return found.select(
+        *rows.columns, *[F.col(f"_version.{c}").alias(c) for c in ("channel_key", "channel_tier", "channel_avg_views", "valid_from")]
+    )
+
+
 # ------------------------------------------------------------------ replay
 
 

@@ -183,7 +183,8 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
 
     Global figures are built from the channel's market rows: sums of market
     counts (a video counts once per market) and unweighted means of market
-    means.  Global ranks order all channel-market rows.
+    means.  Global ranks order all channel-market rows.  Rows without a channel
+    belong to no single one, so their global figures are NULL, which ranks first.
     """
     pairs = enriched.groupBy("channel_title", "country_code").agg(
         F.count_distinct("video_id").alias("videos_count"),
@@ -202,14 +203,17 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
         F.avg("days_to_trend").alias("avg_days_to_trend"),
     )
     channel = Window.partitionBy("channel_title")
+    global_figures = {
+        "countries_reached": F.count("country_code"),
+        "total_global_videos": F.sum("videos_count"),
+        "total_global_views": F.sum("total_views"),
+        "avg_global_views": F.avg("avg_views"),
+        "avg_global_engagement": F.avg("avg_engagement_rate"),
+        "total_viral_videos": F.sum("viral_videos"),
+    }
     with_global = pairs.select(
         "*",
-        F.count("country_code").over(channel).alias("countries_reached"),
-        F.sum("videos_count").over(channel).alias("total_global_videos"),
-        F.sum("total_views").over(channel).alias("total_global_views"),
-        F.avg("avg_views").over(channel).alias("avg_global_views"),
-        F.avg("avg_engagement_rate").over(channel).alias("avg_global_engagement"),
-        F.sum("viral_videos").over(channel).alias("total_viral_videos"),
+        *[F.when(F.col("channel_title").isNotNull(), f.over(channel)).alias(n) for n, f in global_figures.items()],
         # Scaled up, rates below 1 spread over many value buckets.
         (F.round("avg_engagement_rate", RANK_ROUNDING) * 10.0**RANK_ROUNDING).alias("_engagement"),
     )

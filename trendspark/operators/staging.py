@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ FLAT_CATEGORY_COLUMNS = [
 ]
 
 
-def clean_videos(raw: DataFrame) -> DataFrame:
+def clean_videos(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keep usable rows, parse and fill columns, derive per-row features.
 
     A row needs a video id and a removed flag that is false (NULL drops the
@@ -55,6 +57,8 @@ def clean_videos(raw: DataFrame) -> DataFrame:
     * ``tag_count`` 0 for ``[none]`` or ``''``, NULL for NULL, otherwise the
       number of ``|``-separated pieces, empty pieces included.
     * ``title_length``, ``description_length`` code points of the raw text.
+
+    Further raw columns named in ``keep`` follow unchanged.
     """
     views, likes, dislikes = F.col("views"), F.col("likes"), F.col("dislikes")
     votes = likes.cast("double") + dislikes.cast("double")
@@ -92,7 +96,21 @@ def clean_videos(raw: DataFrame) -> DataFrame:
         .alias("tag_count"),
         F.length("title").alias("title_length"),
         F.length("description").alias("description_length"),
+        *keep,
+    )
+
+
+def removed_videos(raw: DataFrame) -> DataFrame:
+    """Ids of the videos that their latest delivery reports as removed.
+
+    That is any row of the video, in any market, among those loaded on the
+    latest day it was delivered; a NULL flag does not count.
+    """
+    daily = raw.where(F.col("video_id").isNotNull()).groupBy("video_id", F.to_date("load_timestamp").alias("day")).agg(
+        F.coalesce(F.bool_or("video_error_or_removed"), F.lit(False)).alias("removed")
     )
+    latest = daily.groupBy("video_id").agg(F.max(F.struct("day", "removed")).alias("latest"))
+    return latest.where("latest.removed").select("video_id")
 
 
 def flatten_categories(raw_categories: DataFrame) -> DataFrame:
@@ -214,13 +232,14 @@ def category_lookup(flat: DataFrame) -> DataFrame:
     )
 
 
-def enrich_videos(clean: DataFrame, flat: DataFrame) -> DataFrame:
+def enrich_videos(clean: DataFrame, flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Add the category name for the row's own market, rates and labels.
 
     The name is the market's own latest listing of the id when there is one,
     otherwise the lowest name any market gives the id, otherwise NULL.  Row
     count equals the input's: the lookup holds one row per id, and Spark
-    broadcasts it as long as its size in bytes allows.
+    broadcasts it as long as its size in bytes allows.  Further columns named
+    in ``keep`` follow unchanged.
     """
     joined = clean.join(category_lookup(flat), ["category_id"], "left")
     country = F.col("country_code")
@@ -228,7 +247,7 @@ def enrich_videos(clean: DataFrame, flat: DataFrame) -> DataFrame:
         F.map_contains_key(F.col("_own_names"), country), F.lit(False)
     )
     name = F.when(listed, F.element_at(F.col("_own_names"), country)).otherwise(F.col("fallback_name"))
-    return joined.select(*_feature_columns(name))
+    return joined.select(*_feature_columns(name), *keep)
 
 
 def enrich_videos_id_only(clean: DataFrame, flat: DataFrame) -> DataFrame:

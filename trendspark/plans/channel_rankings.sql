@@ -48,4 +48,11 @@ SELECT md5(concat_ws('-', coalesce(channel_title, '_dbt_utils_surrogate_key_null
             ELSE 'Micro' END AS channel_size_tier,
        CAST(trending_days AS DOUBLE) / total_global_videos AS consistency_score,
        TIMESTAMP '2021-07-01 00:00:00' AS updated_at
-FROM globals
+FROM (SELECT * REPLACE (
+        CASE WHEN channel_title IS NOT NULL THEN countries_reached END AS countries_reached,
+        CASE WHEN channel_title IS NOT NULL THEN total_global_videos END AS total_global_videos,
+        CASE WHEN channel_title IS NOT NULL THEN total_global_views END AS total_global_views,
+        CASE WHEN channel_title IS NOT NULL THEN avg_global_views END AS avg_global_views,
+        CASE WHEN channel_title IS NOT NULL THEN avg_global_engagement END AS avg_global_engagement,
+        CASE WHEN channel_title IS NOT NULL THEN total_viral_videos END AS total_viral_videos)
+      FROM globals)

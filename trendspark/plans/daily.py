@@ -1,9 +1,10 @@
 """The scheduled daily run.
 
-Steps, in order: clean and gate the staged tables, enrich, load the fact's new
-days, rebuild dimensions and marts, update the channel history, gate the built
-tables, publish them, and always (also after a failed gate or step) add the
-quality profile of the new days.  A failed error-severity check stops every
+Steps, in order: clean and gate the staged tables, enrich, build the fact's new
+days, dimensions, marts and channel history, gate them, store and publish them,
+and always (also after a failed gate or step) add the quality profile of the new
+days.  The data folder holds every delivery so far; ``warehouse`` takes them one
+by one.  A failed error-severity check stops every
 later write.  The run returns its log: one row per step with its status and
 the rows written.
 
@@ -19,13 +20,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.operators import dimensions, history, marts, quality
-from trendspark.operators.fact import trending_fact
+from trendspark.operators.fact import new_rows, trending_fact
 from trendspark.operators.staging import clean_videos, enrich_videos, flatten_categories
 from trendspark.plans import inputs
-from trendspark.plans.jobs import mart_gate_counts, staging_gate_counts
-from trendspark.plans.loads import append_fact, run_id_of
+from trendspark.plans.gates import mart_gate_counts, staging_gate_counts
+from trendspark.plans.loads import HISTORY_DAY, append_fact, latest_date, read_fact, run_id_of
+from trendspark.schemas import FACT_PARTITION
 from trendspark.session import new_work_dir
-from trendspark.sources.tables import overwrite_partitions, read_table, table_exists, write_table
+from trendspark.sources.tables import materialize, overwrite_partitions, read_note, read_table, table_exists, write_note, write_table
 
 LOG_SCHEMA = "step string, status string, detail string, rows bigint"
 
@@ -88,14 +90,17 @@ def _channel_history(spark: SparkSession, enriched: DataFrame, run_ts: dt.dateti
     if not table_exists(spark, path):
         return first
     stored = read_table(spark, path, first.schema)
-    return history.history_update(stored, history.channel_state(enriched, as_of), as_of, run_ts)
+    applied = read_note(spark, path, HISTORY_DAY)
+    applied = dt.date.fromisoformat(applied) if applied else None
+    return history.history_update(stored, history.channel_state(enriched, as_of), as_of, run_ts, applied=applied)
 
 
 def _build_and_publish(spark, raw, cats, enriched, run_ts: dt.datetime, target: str, log: list) -> None:
-    """Load the fact, build the other tables, gate them and publish."""
+    """Build all tables, gate them with the new fact rows, then store and publish."""
     fact_path = f"{target}/fct_trending_videos"
-    fact = append_fact(spark, trending_fact(enriched, run_ts), fact_path, run_id_of(run_ts))
-    log.append(("fact", "loaded", fact_path, fact.count()))
+    latest = latest_date(spark, fact_path)
+    fresh = materialize(new_rows(trending_fact(enriched, run_ts), latest, FACT_PARTITION), "new-fact-rows")
+    fact = fresh if latest is None else read_fact(spark, fact_path).unionByName(fresh)
     built = {
         "dim_channels": dimensions.channel_dimension(enriched, run_ts),
         "dim_categories": dimensions.category_dimension(enriched, run_ts),
@@ -121,6 +126,10 @@ def _build_and_publish(spark, raw, cats, enriched, run_ts: dt.datetime, target:
     blocked = any(r["blocked"] for r in checks)
     log.append(("mart_gate", "blocked" if blocked else "passed", ", ".join(failed), None))
     if not blocked:
+        stored = append_fact(spark, fresh, fact_path, run_id_of(run_ts))
+        log.append(("fact", "loaded", fact_path, stored.count()))
         for name, df in candidates.items():
             write_table(df, f"{target}/{name}")
+            if name == "dim_channels_scd2":
+                write_note(spark, f"{target}/{name}", HISTORY_DAY, run_ts.date().isoformat())
             log.append((name, "published", f"{target}/{name}", df.count()))

@@ -12,6 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from trendspark.operators.fact import trending_fact
 from trendspark.operators.staging import clean_videos, enrich_videos, flatten_categories
@@ -22,6 +23,9 @@ RAW_VIDEOS_BATCH = "raw_videos_batch"
 RAW_VIDEOS_WIDE = "raw_videos_wide"
 RAW_CATEGORIES = "raw_categories"
 
+# The column that the later, wider deliveries add.
+LANGUAGE = T.StructField("default_audio_language", T.StringType())
+
 # Columns that no table built from the enriched rows uses.
 LONG_TEXTS = ("description", "tags", "thumbnail_link")
 
@@ -36,8 +40,12 @@ class Deliveries:
     wide_run_ts: dt.datetime = dt.datetime(2021, 7, 9)
     history_as_of: dt.date = dt.date(2021, 6, 30)
     batch_as_of: dt.date = dt.date(2021, 7, 7)
+    wide_as_of: dt.date = dt.date(2021, 7, 8)
     replay_first_day: dt.date = dt.date(2021, 1, 4)
     freshness_as_of: dt.date = dt.date(2021, 7, 8)
+    backfill_start: dt.date = dt.date(2021, 6, 21)
+    backfill_end: dt.date = dt.date(2021, 6, 30)
+    backfill_run_ts: dt.datetime = dt.datetime(2021, 7, 10)
     point_in_time: dt.date = dt.date(2021, 3, 15)
 
 
@@ -75,6 +83,13 @@ def enriched(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return out
 
 
+def enriched_with_language(spark: SparkSession, data_dir: str, name: str = RAW_VIDEOS_WIDE) -> DataFrame:
+    """Enriched rows of a wide delivery, with the videos' audio language."""
+    raw = read_raw_videos(spark, table_path(data_dir, name), [LANGUAGE])
+    keep = (LANGUAGE.name,)
+    return enrich_videos(clean_videos(raw, keep), flat_categories(spark, data_dir), keep)
+
+
 def fact_rows(
     spark: SparkSession,
     data_dir: str,

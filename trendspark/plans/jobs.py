@@ -20,9 +20,10 @@ from trendspark.functions.labels import (
     CHANNEL_SIZE_TIERS,
     CHANNEL_TIERS,
 )
-from trendspark.operators import analysis, dimensions, history, marts, quality, staging
+from trendspark.operators import analysis, dimensions, forecast, history, marts, quality, reach, staging
 from trendspark.operators.fact import replay_daily_loads, trending_fact
 from trendspark.plans import inputs
+from trendspark.plans.gates import mart_gate_counts, staging_gate_counts
 from trendspark.plans.inputs import (
     DELIVERIES,
     RAW_VIDEOS,
@@ -33,7 +34,11 @@ from trendspark.plans.inputs import (
 from trendspark.plans.loads import (
     LoadInterrupted,
     append_fact,
+    apply_history,
+    backfill_fact,
+    backfill_metrics,
     load_fact,
+    purge_videos,
     read_fact,
     run_id_of,
     upsert_fact,
@@ -149,6 +154,11 @@ def quality_metrics_incremental(
     spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES
 ) -> DataFrame:
     """Metrics of the next delivery appended after the stored days."""
+    path = _incremental_metrics(spark, data_dir, when)
+    return read_table(spark, path, stored_schema(spark, path)).select(*quality.QUALITY_COLUMNS)
+
+
+def _incremental_metrics(spark: SparkSession, data_dir: str, when: Deliveries) -> str:
     path = f"{new_work_dir(spark, 'quality')}/data_quality_metrics"
     first = quality.quality_metrics(inputs.enriched(spark, data_dir), when.first_run_ts)
     write_table(first, path, "metric_date")
@@ -157,7 +167,7 @@ def quality_metrics_incremental(
         stored, inputs.enriched(spark, data_dir, RAW_VIDEOS_BATCH), when.batch_run_ts
     )
     overwrite_partitions(fresh, path, "metric_date")
-    return read_table(spark, path, first.schema).select(*quality.QUALITY_COLUMNS)
+    return path
 
 
 def quality_metrics_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,18 +196,6 @@ def staging_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.gate(staging_gate_counts(raw, cats))
 
 
-def staging_gate_counts(raw: DataFrame, cats: DataFrame) -> list[DataFrame]:
-    clean = staging.clean_videos(raw)
-    flat = staging.flatten_categories(cats)
-    nn = quality.not_null
-    return [
-        quality.row_check_counts("raw_videos", raw, [nn("video_id"), nn("country_code")]),
-        quality.row_check_counts("raw_categories", cats, [nn("country_code")]),
-        quality.row_check_counts("clean_videos", clean, [nn("video_id"), nn("trending_date"), nn("views")]),
-        quality.row_check_counts("flatten_categories", flat, [nn("category_id"), nn("category_name")]),
-    ]
-
-
 def built_tables(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> dict[str, DataFrame]:
     """The fact, dimensions, marts and metrics over raw_videos, each written
     once, so that the checks on them read stored tables."""
@@ -216,73 +214,6 @@ def built_tables(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERI
     return {name: materialize(df, name) for name, df in tables.items()}
 
 
-def mart_gate_counts(tables: dict[str, DataFrame], clean: DataFrame, flat: DataFrame,
-                     as_of: dt.date) -> list[DataFrame]:
-    """Gate rows of the declared checks on the built tables."""
-    nn, acc, expr, rng = quality.not_null, quality.accepted_values, quality.expression, quality.between
-    fact = tables["fct_trending_videos"]
-    uniq = quality.unique_check_count
-    rel = quality.relation_check_count
-    out = [
-        quality.row_check_counts("clean_videos", clean, [nn("video_id"), nn("trending_date"), nn("views")]),
-        quality.row_check_counts("flatten_categories", flat, [nn("category_id"), nn("category_name")]),
-        quality.row_check_counts("fct_trending_videos", fact, [
-            nn("trending_video_key"), nn("video_id"), nn("trending_date"), nn("views"),
-            expr("views", F.col("views") >= 0), expr("likes", F.col("likes") >= 0),
-            expr("engagement_rate", F.col("engagement_rate") >= 0),
-            rng("views", 0, 1e9), rng("engagement_rate", 0, 1, severity="warn"),
-        ]),
-        uniq("fct_trending_videos", fact, "trending_video_key"),
-        rel("fct_trending_videos", "trending_date", "type", "error",
-            quality.check_types(fact.sparkSession, fact.select("trending_date").schema,
-                                T.StructType([FACT_SCHEMA["trending_date"]]))),
-        rel("fct_trending_videos", "views,likes,dislikes,comment_count", "non_negative", "error",
-            quality.check_negative_counters(fact)),
-        rel("fct_trending_videos", "channel_title", "relationships", "error",
-            quality.check_orphans(fact, tables["dim_channels"])),
-        rel("fct_trending_videos", "trending_date", "volume_anomaly", "warn",
-            quality.check_volume_anomaly(fact)),
-        rel("clean_videos", "trending_date", "freshness", "error",
-            quality.check_freshness(clean, as_of)),
-        quality.row_check_counts("dim_channels", tables["dim_channels"], [
-            nn("channel_key"), nn("channel_title"), nn("total_videos"),
-            expr("total_videos", F.col("total_videos") > 0),
-            acc("channel_tier", CHANNEL_TIERS),
-        ]),
-        uniq("dim_channels", tables["dim_channels"], "channel_key"),
-        uniq("dim_channels", tables["dim_channels"], "channel_title"),
-        quality.row_check_counts("dim_categories", tables["dim_categories"], [
-            nn("category_key"), nn("category_name"), nn("country_code"),
-            acc("country_code", ACCEPTED_COUNTRIES),
-        ]),
-        uniq("dim_categories", tables["dim_categories"], "category_key"),
-        quality.row_check_counts("dim_channels_scd2", tables["dim_channels_scd2"], [
-            nn("channel_key"), nn("channel_title"), nn("valid_from"), nn("valid_to"),
-            nn("is_current"), acc("channel_tier", CHANNEL_TIERS),
-        ]),
-        uniq("dim_channels_scd2", tables["dim_channels_scd2"], "channel_key"),
-        quality.row_check_counts("mart_daily_trends", tables["mart_daily_trends"], [
-            nn("daily_trend_key"), nn("trending_date"), nn("country_code"), nn("videos_trending"),
-            expr("videos_trending", F.col("videos_trending") > 0),
-        ]),
-        uniq("mart_daily_trends", tables["mart_daily_trends"], "daily_trend_key"),
-        quality.row_check_counts("mart_category_performance", tables["mart_category_performance"], [
-            nn("category_perf_key"), nn("category_name"), nn("overall_performance_score"),
-        ]),
-        uniq("mart_category_performance", tables["mart_category_performance"], "category_perf_key"),
-        quality.row_check_counts("mart_channel_rankings", tables["mart_channel_rankings"], [
-            nn("channel_ranking_key"), nn("channel_title"),
-            acc("channel_size_tier", CHANNEL_SIZE_TIERS),
-        ]),
-        uniq("mart_channel_rankings", tables["mart_channel_rankings"], "channel_ranking_key"),
-        quality.row_check_counts("data_quality_metrics", tables["data_quality_metrics"], [
-            nn("metric_date"), nn("total_records"),
-            rng("total_records", 0, None),
-        ]),
-    ]
-    return out
-
-
 def mart_quality_gate(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
     """The declared checks on fact, dimensions, history, marts and metrics,
     with error and warn severities; ``blocked`` gates their publication."""
@@ -417,7 +348,7 @@ def check_label_values(spark: SparkSession, data_dir: str, when: Deliveries = DE
     rows = materialize(inputs.enriched(spark, data_dir).drop(*inputs.LONG_TEXTS), "enriched")
     tiers = [
         ("channel_dimension", dimensions.channel_dimension(rows, when.first_run_ts), "channel_tier", CHANNEL_TIERS),
-        ("channel_history_update", _history_after_update(spark, data_dir, when, store=False), "channel_tier", CHANNEL_TIERS),
+        ("channel_history_update", channel_history_update(spark, data_dir, when), "channel_tier", CHANNEL_TIERS),
         ("channel_rankings", marts.channel_rankings(rows, when.first_run_ts), "channel_size_tier", CHANNEL_SIZE_TIERS),
     ]
     out = None
@@ -455,6 +386,33 @@ def upsert_trending_fact(spark: SparkSession, data_dir: str, when: Deliveries =
     return upsert_fact(spark, batch, path, f"{base}/staging")
 
 
+def purge_removed_videos(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+    """Merge the next delivery, then delete the videos reported as removed."""
+    base, path = _fact_table(spark, data_dir, when, "fact-purge")
+    batch = inputs.fact_rows(spark, data_dir, when.batch_run_ts, RAW_VIDEOS_BATCH)
+    upsert_fact(spark, batch, path, f"{base}/staging")
+    delivered = inputs.raw_videos(spark, data_dir).unionByName(inputs.raw_videos(spark, data_dir, RAW_VIDEOS_BATCH))
+    return purge_videos(spark, path, materialize(staging.removed_videos(delivered), "removed-videos"))
+
+
+def backfill_trending_days(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+    """Recompute late June in the fact and the quality metrics from both
+    deliveries; returns each stored day with figures of both tables."""
+    _, path = _fact_table(spark, data_dir, when, "fact-backfill")
+    batch = inputs.fact_rows(spark, data_dir, when.batch_run_ts, RAW_VIDEOS_BATCH)
+    append_fact(spark, batch, path, run_id_of(when.batch_run_ts))
+    metrics_path = _incremental_metrics(spark, data_dir, when)
+    rows = inputs.enriched(spark, data_dir, RAW_VIDEOS, RAW_VIDEOS_BATCH)
+    span = (when.backfill_start, when.backfill_end)
+    fact = backfill_fact(spark, path, trending_fact(rows, when.backfill_run_ts), *span)
+    metrics = backfill_metrics(spark, metrics_path, rows, *span, when.backfill_run_ts)
+    days = fact.groupBy(F.col("trending_date").alias("metric_date")).agg(
+        F.count("*").alias("fact_rows"), F.sum("views").alias("fact_views"), F.max("updated_at").alias("updated_at")
+    )
+    measures = metrics.select("metric_date", "total_records", "unique_videos", "avg_views", "volume_drop_flag", "calculated_at")
+    return days.join(measures, "metric_date", "full_outer")
+
+
 def append_drifted_delivery(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
     """Append a delivery that carries an extra source column."""
     _, path = _fact_table(spark, data_dir, when, "fact-drift")
@@ -493,24 +451,29 @@ def channel_history_initial(spark: SparkSession, data_dir: str, when: Deliveries
     return _stored(spark, hist, "dim_channels_scd2")
 
 
-def _history_after_update(spark: SparkSession, data_dir: str, when: Deliveries, store: bool = True) -> DataFrame:
+def channel_history_update(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+    """Apply the next week's channel state to the stored history."""
+    path = f"{new_work_dir(spark, 'history')}/dim_channels_scd2"
+    first = history.channel_state(inputs.enriched(spark, data_dir), when.history_as_of)
+    apply_history(spark, path, first, when.history_as_of, when.first_run_ts)
     rows = inputs.enriched(spark, data_dir, RAW_VIDEOS, RAW_VIDEOS_BATCH)
-    first = history.history_initial(inputs.enriched(spark, data_dir), when.history_as_of, when.first_run_ts)
-    if store:
-        base = new_work_dir(spark, "history")
-        write_table(first, f"{base}/snapshot=0")
-        first = read_table(spark, f"{base}/snapshot=0", first.schema)
-    state = history.channel_state(rows, when.batch_as_of)
-    updated = history.history_update(first, state, when.batch_as_of, when.batch_run_ts)
-    if not store:
-        return updated
-    write_table(updated, f"{base}/snapshot=1")
-    return read_table(spark, f"{base}/snapshot=1", updated.schema).select(*history.HISTORY_COLUMNS)
+    return apply_history(spark, path, history.channel_state(rows, when.batch_as_of), when.batch_as_of, when.batch_run_ts)
 
 
-def channel_history_update(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
-    """Apply the next week's channel state; writes a new history snapshot."""
-    return _history_after_update(spark, data_dir, when)
+def channel_history_added_column(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+    """Update the stored history once the channel profile has a new measure,
+    each channel's most frequent audio language; older versions hold NULL."""
+    path = f"{new_work_dir(spark, 'history')}/dim_channels_scd2"
+    first = history.channel_state(inputs.enriched(spark, data_dir), when.history_as_of)
+    apply_history(spark, path, first, when.history_as_of, when.first_run_ts)
+    rows = inputs.enriched(spark, data_dir, RAW_VIDEOS, RAW_VIDEOS_BATCH)
+    wide = inputs.enriched_with_language(spark, data_dir)
+    state = history.channel_state(
+        rows.unionByName(wide, allowMissingColumns=True),
+        when.wide_as_of,
+        {"primary_audio_language": F.mode(inputs.LANGUAGE.name, True)},
+    )
+    return apply_history(spark, path, state, when.wide_as_of, when.wide_run_ts)
 
 
 def channel_history_replay(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
@@ -519,6 +482,13 @@ def channel_history_replay(spark: SparkSession, data_dir: str, when: Deliveries
     return history.history_replay(rows, when.replay_first_day, when.batch_as_of)
 
 
+def channel_profile_when_trending(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
+    """Every trending row with the channel profile that was valid on its day."""
+    rows = inputs.enriched(spark, data_dir, RAW_VIDEOS, RAW_VIDEOS_BATCH)
+    rows = rows.select("video_id", "country_code", "trending_date", "channel_title", "views")
+    return history.with_profile_of_the_day(rows, channel_history_replay(spark, data_dir, when))
+
+
 def channel_history_as_of(spark: SparkSession, data_dir: str, when: Deliveries = DELIVERIES) -> DataFrame:
     """The channel versions valid on a given day."""
     return history.history_as_of(channel_history_replay(spark, data_dir, when), when.point_in_time)
@@ -654,3 +624,22 @@ def trending_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_first_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which markets trend a multi-market video first, and how late the rest follow."""
     return analysis.market_first_movers(_fact(spark, data_dir))
+
+
+def forecast_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views expected over the next week for every video trending now."""
+    return forecast.forecast_views(materialize(_fact(spark, data_dir).select("video_id", "country_code", "trending_date", "views"), "views"))
+
+
+def trending_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long videos keep trending in each market."""
+    return analysis.trending_survival(materialize(_fact(spark, data_dir).select("video_id", "country_code", "trending_date"), "days"))
+
+
+def rolling_video_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct videos of the last 7 and 28 days per market, from daily
+    summaries that each delivery adds to."""
+    path = f"{new_work_dir(spark, 'reach')}/daily_video_sketches"
+    for name in (RAW_VIDEOS, RAW_VIDEOS_BATCH):
+        sketches = reach.add_delivery(spark, inputs.clean(spark, data_dir, name), path)
+    return reach.rolling_reach(sketches)

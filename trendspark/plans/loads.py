@@ -1,4 +1,5 @@
-"""Loading the trending fact: full load, strict daily append, keyed upsert.
+"""Loading the trending fact (full load, strict daily append, keyed upsert) and
+the channel history.
 
 The fact is a Parquet table partitioned by ``trending_date`` and clustered by
 date and market inside each partition.
@@ -20,18 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendspark.operators.fact import new_rows
+from trendspark.operators.fact import date_literal, new_rows, ts_literal
+from trendspark.operators.history import history_first, history_update
+from trendspark.operators.quality import add_quality_flags, daily_profile
 from trendspark.schemas import FACT_COLUMNS, FACT_KEY, FACT_PARTITION, FACT_SCHEMA
 from trendspark.sources.raw import SchemaMismatch, schema_problems
 from trendspark.sources.tables import (
+    materialize,
     overwrite_partitions,
+    read_note,
     read_table,
+    replace_partitions,
     require_unique,
     stored_schema,
     upsert_partitions,
+    write_note,
     write_table,
 )
 
+HISTORY_DAY = "_as_of"
 FACT_CLUSTER = ["trending_date", "country_code", "video_id"]
 
 
@@ -170,6 +178,62 @@ def upsert_fact(
     return read_table(spark, path, schema)
 
 
+def purge_videos(spark: SparkSession, path: str, videos: DataFrame) -> DataFrame:
+    """Delete every row of the listed ``video_id`` from the stored fact; only
+    trending days that hold one are rewritten."""
+    fact = read_fact(spark, path)
+    days = materialize(fact.join(videos, "video_id", "left_semi").select(FACT_PARTITION).distinct(), "touched-days")
+    kept = fact.join(F.broadcast(days), FACT_PARTITION, "left_semi").join(videos, "video_id", "left_anti")
+    replace_partitions(kept.select(*FACT_COLUMNS), path, FACT_PARTITION, days, FACT_CLUSTER)
+    return read_fact(spark, path)
+
+
+def backfill_fact(spark: SparkSession, path: str, rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Replace the stored days from ``start`` to ``end`` by ``rows`` of these
+    days.  A repeated key fails before any change."""
+    in_range = F.col(FACT_PARTITION).between(date_literal(start), date_literal(end))
+    fresh = materialize(rows.where(in_range), "backfilled-fact")
+    require_unique(fresh, FACT_KEY)
+    stored_days = read_fact(spark, path).where(in_range).select(FACT_PARTITION)
+    replace_partitions(fresh.select(*FACT_COLUMNS), path, FACT_PARTITION, stored_days, FACT_CLUSTER)
+    return read_fact(spark, path)
+
+
+def backfill_metrics(spark: SparkSession, path: str, enriched: DataFrame, start: dt.date, end: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """Replace the stored quality metrics from ``start`` to ``end`` by those of
+    ``enriched``, which holds all rows of these days.  The first day after the
+    range keeps all but its comparison with the day before."""
+    schema = stored_schema(spark, path)
+    stored = read_table(spark, path, schema)
+    inside = lambda day: F.col(day).between(date_literal(start), date_literal(end))
+    fresh = daily_profile(enriched.where(inside("trending_date"))).withColumn("calculated_at", ts_literal(run_ts))
+    profiles = stored.where(~inside("metric_date")).select(*fresh.columns).unionByName(fresh)
+    flagged = add_quality_flags(materialize(profiles, "daily-profiles"), F.col("calculated_at"))
+    following = stored.where(F.col("metric_date") > date_literal(end)).agg(F.min("metric_date")).first()[0]
+    changed = inside("metric_date") if following is None else inside("metric_date") | (F.col("metric_date") == date_literal(following))
+    replace_partitions(flagged.where(changed).select(*schema.fieldNames()), path, "metric_date", stored.where(changed))
+    return read_table(spark, path, schema)
+
+
+def apply_history(spark: SparkSession, path: str, state: DataFrame, as_of: dt.date, run_ts: dt.datetime) -> DataFrame:
+    """Apply one day's channel state to the stored history, or build it.
+
+    The day is kept with the table, so that a later update for an earlier day
+    is refused even if no version changed since.  The new rows are written
+    aside first, as they are computed from the table that they replace.
+    """
+    stored = stored_schema(spark, path)
+    if stored is None:
+        updated = history_first(state, run_ts)
+    else:
+        applied = read_note(spark, path, HISTORY_DAY)
+        applied = dt.date.fromisoformat(applied) if applied else None
+        updated = history_update(read_table(spark, path, stored), state, as_of, run_ts, applied=applied)
+    write_table(materialize(updated, "history"), path)
+    write_note(spark, path, HISTORY_DAY, as_of.isoformat())
+    return read_table(spark, path, updated.schema)
+
+
 def run_id_of(run_ts: dt.datetime) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S")
 

@@ -8,6 +8,8 @@ beyond the declared ones are not read at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -44,9 +46,10 @@ def _read_declared(spark: SparkSession, path: str, declared: T.StructType) -> Da
     return spark.read.schema(declared).parquet(path)
 
 
-def read_raw_videos(spark: SparkSession, path: str) -> DataFrame:
-    """The raw trending rows with the declared 18-column schema, unchanged."""
-    return _read_declared(spark, path, RAW_VIDEO_SCHEMA)
+def read_raw_videos(spark: SparkSession, path: str, further: Sequence[T.StructField] = ()) -> DataFrame:
+    """The raw trending rows with the declared 18-column schema, unchanged;
+    ``further`` declares columns that only some deliveries have."""
+    return _read_declared(spark, path, T.StructType([*RAW_VIDEO_SCHEMA.fields, *further]))
 
 
 def read_raw_categories(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 * ``write_table``        replaces a whole table.
 * ``overwrite_partitions``  replaces or adds single partitions.
+* ``replace_partitions``  replaces given partitions, those left empty too.
 * ``upsert_partitions``  merges rows by key and rewrites only the touched
   partitions.  The merged rows are first written to a staging folder, so a
   partition is never overwritten while the same plan still reads it.
@@ -33,6 +34,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 WRITTEN_SCHEMA = "_written_schema"
 
 
+def write_note(spark: SparkSession, path: str, name: str, text: str) -> None:
+    """Keep a line of text with a table; reads of the table skip it."""
+    spark.range(1).select(F.lit(text).alias("value")).coalesce(1).write.mode("overwrite").text(f"{path}/{name}")
+
+
+def read_note(spark: SparkSession, path: str, name: str) -> str | None:
+    """The text kept with a table, or None."""
+    try:
+        row = spark.read.text(f"{path}/{name}").first()
+    except AnalysisException:
+        return None
+    return row and row[0]
+
+
 class RepeatedKey(ValueError):
     """Rows that should hold each key once repeat one."""
 
@@ -122,12 +137,10 @@ def read_table(
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema as a table was written, or None if there is no table."""
-    try:
-        written = spark.read.text(f"{path}/{WRITTEN_SCHEMA}").first()
-        return T.StructType.fromJson(json.loads(written[0]))
-    except AnalysisException:
-        pass  # not partitioned: the files hold every column's type
-    try:
+    written = read_note(spark, path, WRITTEN_SCHEMA)
+    if written:
+        return T.StructType.fromJson(json.loads(written))
+    try:  # not partitioned: the files hold every column's type
         return spark.read.parquet(path).schema
     except AnalysisException:
         return None
@@ -158,8 +171,7 @@ def write_table(
     writer.parquet(path)
     if partition_by and mode == "overwrite":
         # Folder names lose the partition column's type; reads skip this file.
-        schema = df.sparkSession.range(1).select(F.lit(df.schema.json()).alias("value"))
-        schema.coalesce(1).write.mode("overwrite").text(f"{path}/{WRITTEN_SCHEMA}")
+        write_note(df.sparkSession, path, WRITTEN_SCHEMA, df.schema.json())
 
 
 def overwrite_partitions(
@@ -175,6 +187,24 @@ def overwrite_partitions(
     )
 
 
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: str, values: DataFrame, cluster_by: Sequence[str] = ()
+) -> None:
+    """Make ``df`` the whole content of the partitions in ``values``.
+
+    ``df`` may be computed from the table itself.  A partition that keeps no
+    row is replaced by an empty file, as its folder may be in use.
+    """
+    rows = materialize(df, "partitions")
+    left = values.select(partition_by).distinct().join(rows.select(partition_by).distinct(), partition_by, "left_anti")
+    emptied = [row[0] for row in left.where(F.col(partition_by).isNotNull()).collect()]  # one value a partition
+    overwrite_partitions(rows, path, partition_by, cluster_by)
+    for value in emptied:
+        folder = f"{path}/{partition_by}={value}"
+        if table_exists(df.sparkSession, folder):
+            rows.drop(partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,

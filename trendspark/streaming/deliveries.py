@@ -47,13 +47,18 @@ def run_fact_stream(
 ) -> DataFrame:
     """Upsert every delivery file into the fact as it arrives, then return
     the fact (with the load time of each row) once the source is drained."""
-    stream = stream_raw_videos(spark, source)
+    # A micro-batch may hold several files; the later one wins equal load times.
+    arrival = ("_file_time", "_file_path")
+    stream = stream_raw_videos(spark, source).select(
+        "*", F.col("_metadata.file_modification_time").alias(arrival[0]), F.col("_metadata.file_path").alias(arrival[1])
+    )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = trending_fact(
-            enrich_videos(clean_videos(batch), flat_categories),
+            enrich_videos(clean_videos(batch, arrival), flat_categories, arrival),
             F.current_timestamp(),
             keep=("load_timestamp",),
+            arrival=arrival,
         )
         upsert_fact(batch.sparkSession, rows, fact_path, f"{staging_root}/{batch_id}",
                     schema=TIMED_FACT_SCHEMA, latest_wins=True)
