@@ -341,3 +341,44 @@ def test_unwanted_texts_are_filtered_before_any_shuffle(spark):
     assert Counter(r.text for r in found.collect()) == {"text 3": 1, "text 77": 1, "no id": 1}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join LeftSemi") < plan.index("Join Inner")
+
+
+def test_full_buckets_split_on_the_hash_alone(spark, monkeypatch):
+    """With a tiny directory most shards need further bits; a rerun over other
+    partitions gives the same ones."""
+    monkeypatch.setattr(sharding, "DIRECTORY_BITS", 2)
+    given = documents(spark, ["x" * (i % 90) for i in range(600)])
+    runs = [{r.doc_id: r.shard for r in sharding.assign_shards(given.repartition(n), 700).collect()} for n in (2, 7)]
+    assert runs[0] == runs[1] and len(runs[0]) == 600
+    assert not any("+" in shard for shard in runs[0].values()) and max(map(len, runs[0].values())) > 2
+
+
+def test_short_benchmark_items_match_whole_words(spark):
+    items = spark.createDataFrame([(1, "Blue whale"), (2, "largest ocean mammal"), (3, " ")], "item_id long, text string")
+    texts = ["a blue  WHALE.", "blue whales", "the largest ocaen mammal", "the largest ocea mammal!", "enlargest ocean mammals", "blue whale", None]
+    found = decontamination.find_benchmark_text(documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(0, 1, 0), (3, 2, 1), (5, 1, 0)]
+
+
+def test_common_phrases_are_no_leaks(spark):
+    items = spark.createDataFrame([(1, "blue whale"), (2, "red fox"), (3, "a passage that is long enough to tell a copy")], "item_id long, text string")
+    given = documents(spark, ["a blue whale"] * 11 + ["a red fox"] + ["a passage that is long enough to tell a copy"] * 12)
+    leaked = decontamination.leaked_documents(decontamination.find_benchmark_text(given, items), given)
+    assert sorted(r.doc_id for r in leaked.collect()) == list(range(11, 24))
+
+
+def test_masking_leaves_other_columns_alone(spark):
+    row = spark.createDataFrame([("password: abcdefghijkl0123", "mine", "too", 1)], "text string, base string, spans string, _cut int")
+    assert tuple(secret_scan.mask_secrets(row).first()) == ("[SECRET]", "mine", "too", 1)
+
+
+def test_passages_of_long_texts_take_linear_time():
+    import time
+
+    def seconds(n):
+        began = time.perf_counter()
+        toxicity.segments([3.0] * n, list(range(0, 100 * n, 100)), 0.05)
+        return time.perf_counter() - began
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * seconds(8_000)

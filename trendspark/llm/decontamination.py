@@ -16,9 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One edit for every 16 characters: pieces are then 15 characters or longer.
+from trendspark.sources.tables import materialize
+
+# One edit for every 16 characters; shorter items must match exactly.
 CHARS_PER_EDIT = 16
-MIN_CHARS = 32
+# Shorter items could be part of other words, so they match whole words only.
+WORDLIKE_CHARS = 32
 BLOCK_CHARS = 4_000_000
 
 
@@ -61,6 +64,14 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def whole_words(item: str, text: str, end: int, budget: int) -> bool:
+    """Whether a copy of ``item`` that ends at ``end`` can begin and end with a
+    word; edits may have moved its beginning."""
+    apart = lambda at: not (0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum())
+    begin = end - len(item)
+    return apart(end) and any(apart(max(0, begin + k)) for k in range(-budget, budget + 1))
+
+
 class Matcher:
     """Finds the items of one block in texts."""
 
@@ -91,6 +102,8 @@ class Matcher:
                     break
                 low = max(0, begin - budget)
                 distance, end = best_match(item, text[low : begin + len(item) + budget])
+                if len(item) < WORDLIKE_CHARS and not whole_words(item, text, low + end, distance):
+                    continue
                 if distance <= budget and (best is None or distance < best[0]):
                     best, until = (distance, low + end), low + end
             if best:
@@ -103,11 +116,13 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame
     Takes documents (``doc_id``, ``text``) and items (``item_id``, ``text``);
     returns ``doc_id``, ``item_id``, ``distance`` (edits), ``start`` and ``end``
     in the normalised text.  Items are read in blocks of bounded size, and each
-    block scans all documents, so the benchmark may be of any size.
+    block scans all documents; with several blocks each one's result is written
+    before the next is read.
 
-    NULL and empty texts hold nothing.  Items under 32 characters are too short
-    to tell a copy from chance and are not searched; repeated items and rows
-    give repeated results.
+    NULL and empty texts hold nothing.  Items under 32 characters are found as
+    whole words, with one edit, or none under 16; a common phrase then has
+    many hits, which the caller can count.  Repeated items and rows give
+    repeated results.
     """
     out = None
     for matcher in _blocks(benchmark):
@@ -126,6 +141,8 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
         found = documents.select("doc_id", "text").mapInArrow(match, "doc_id long, item_id long, distance int, start int, end int")
+        if sum(len(item) for _, item in matcher) > BLOCK_CHARS // 2:
+            found = materialize(found, "benchmark-text")
         out = found if out is None else out.union(found)
     if out is None:
         nothing = F.lit(None)
@@ -133,12 +150,25 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame
     return out
 
 
+def leaked_documents(found: DataFrame, documents: DataFrame) -> DataFrame:
+    """Ids of the documents whose hits in ``found`` show benchmark text.
+
+    A short item that more than one document in a thousand holds (and more than
+    ten) is a common phrase, which tells nothing; longer items always count.
+    """
+    found = materialize(found, "benchmark-text")
+    short = found.where(F.col("end") - F.col("start") < WORDLIKE_CHARS)
+    limit = max(10, documents.count() // 1000)
+    common = short.groupBy("item_id").agg(F.count_distinct("doc_id").alias("n")).where(F.col("n") > limit)
+    return found.join(common, "item_id", "left_anti").select("doc_id").distinct()
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of at most ``BLOCK_CHARS`` characters."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         item = normalize(row.text)
-        if len(item) < MIN_CHARS:
+        if not item:
             continue
         if block and size + len(item) > BLOCK_CHARS:
             yield block

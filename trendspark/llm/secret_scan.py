@@ -137,8 +137,9 @@ def span_list(spans: str) -> Column:
 
 def mask_secrets(documents: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret in ``text`` by ``mask``; overlapping spans become
-    one.  Rows without secrets keep their text, NULL included."""
-    found = find_secrets(documents.withColumn("_text", F.col("text")))
+    one.  Rows without secrets keep their text, NULL included; other columns, of
+    whatever name, stay as they are."""
+    found = find_secrets(documents.select(F.struct(*documents.columns).alias("_row"), "text"))
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
@@ -148,5 +149,5 @@ def mask_secrets(documents: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     rest = F.substring("text", F.col("_cut.at") + 1, F.length("text"))
     cut = found.withColumn("_cut", F.aggregate("spans", start, step))
-    masked = F.when(F.size("spans") > 0, F.concat(F.array_join("_cut.parts", ""), rest)).otherwise(F.col("_text"))
-    return cut.withColumn("text", masked).select(*documents.columns)
+    masked = F.when(F.size("spans") > 0, F.concat(F.array_join("_cut.parts", ""), rest)).otherwise(F.col("_row.text"))
+    return cut.select(*[masked.alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in documents.columns])

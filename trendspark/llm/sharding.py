@@ -42,10 +42,14 @@ def assign_shards(documents: DataFrame, max_bytes: int) -> DataFrame:
     (the bits that name it, empty while all fits one shard) and ``shard_bytes``.
     The directory holds at most 2^18 sizes, whatever the input.
 
+    Buckets that are still too large at full depth go on splitting on further
+    bits of the hash, by joins, so a document's shard never depends on how the
+    input was read.
+
     A NULL text has 0 bytes; a NULL doc_id hashes like any other value.  Rows
-    that repeat a doc_id share all bits of its hash, so a full-depth bucket
-    over the limit goes on splitting on bits drawn per row (after a ``+``).
-    Only a single text over the limit makes a larger shard.
+    that repeat a doc_id share all bits of its hash; if they exceed the limit,
+    they alone are split on bits drawn per row (after a ``+``).  Only a single
+    text over the limit makes a larger shard.
     """
     rows = materialize(
         documents.select(
@@ -72,15 +76,42 @@ def assign_shards(documents: DataFrame, max_bytes: int) -> DataFrame:
     if not (size[used] > max_bytes).any():
         return done
 
-    over = placed.where(F.col("shard_bytes") > max_bytes).withColumn("spare", F.xxhash64("row")).select(*columns, "spare")
-    for extra in range(65):
-        over = over.drop("shard_bytes")
-        name = F.concat("shard", F.lit("+"), _bits("spare", F.lit(extra)))
-        totals = over.groupBy(name.alias("part")).agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("n"))
-        over = materialize(over.withColumn("part", name).join(totals, "part"), "shard-overflow")
-        fits = (F.col("shard_bytes") <= max_bytes) | (F.col("n") == 1)
-        done = done.union(over.where(fits).select("doc_id", "n_bytes", F.col("part").alias("shard"), "shard_bytes"))
-        over = over.where(~fits).select(*columns, "spare")
+    over = placed.where(F.col("shard_bytes") > max_bytes).select("doc_id", "n_bytes", "hash", "row")
+    for depth in range(DIRECTORY_BITS + 1, 65):
+        fitting, over = _split_rows(over, _bits("hash", F.lit(depth)), max_bytes)
+        done = done.union(fitting.select(columns))
+        # Rows with one hash part no more; the others go on.
+        alike = over.where("alike")
+        if not alike.isEmpty():
+            done = done.union(_split_alike(alike, max_bytes).select(columns))
+        over = over.where("not alike")
+        if over.isEmpty():
+            break
+    return done
+
+
+def _split_rows(over: DataFrame, name: Column, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Rows whose shard by ``name`` fits, and the rest, ``alike`` where its
+    shard holds a single hash."""
+    totals = over.groupBy(name.alias("part")).agg(
+        F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("n"), (F.min("hash") == F.max("hash")).alias("alike")
+    )
+    rows = over.select("doc_id", "n_bytes", "hash", "row", name.alias("part")).join(totals, "part")
+    fits = (F.col("shard_bytes") <= max_bytes) | (F.col("n") == 1)
+    rows = materialize(rows.withColumn("fits", fits), "shard-overflow")
+    rows = rows.withColumn("shard", F.col("part"))
+    return rows.where("fits"), rows.where("not fits")
+
+
+def _split_alike(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Shards of rows that share a hash, by bits drawn per row."""
+    done, over = None, rows
+    for depth in range(1, 65):
+        spare = _bits("spare", F.lit(depth))
+        over = over.withColumn("spare", F.xxhash64("row")).withColumn("base", F.split("shard", "[+]")[0])
+        named = over.withColumn("shard", F.concat("base", F.lit("+"), spare))
+        fitting, over = _split_rows(named, F.col("shard"), max_bytes)
+        done = fitting if done is None else done.union(fitting)
         if over.isEmpty():
             break
     return done

@@ -35,24 +35,27 @@ def segments(scores: list[float], places: list[int], drift: float) -> list[tuple
     words at ``places`` score ``scores`` and all others ``-drift``.
 
     One pass keeps candidates with the running totals before and after them; a
-    new one joins back to the last candidate that began lower.
+    new one joins back to the last candidate that began lower.  Each candidate
+    knows the last one that began lower than itself, so the search jumps over
+    those between, and the whole pass takes linear time.
     """
-    found: list[tuple[float, float, int, int]] = []
+    found: list[tuple[float, float, int, int, int]] = []
     total, at = 0.0, -1
     for score, place in zip(scores, places):
         before = total - drift * (place - at - 1)
         total, at = before + score, place
         low, first = before, place
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][0] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][1] >= total:
-                found.append((low, total, first, place))
+                found.append((low, total, first, place, k))
                 break
-            low, first = found[k][0], found[k][2]
+            low, _, first, _, lower = found[k]
             del found[k:]
-    return [(high - low, first, last) for low, high, first, last in found]
+            k = lower
+    return [(high - low, first, last) for low, high, first, last, _ in found]
 
 
 @dataclass

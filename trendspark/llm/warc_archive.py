@@ -115,10 +115,23 @@ def read_frames(data: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def open_folder(path: str) -> tuple[FileSystem, str]:
+    """The file system and folder of a path as Spark writes it."""
+    path = re.sub("^s3[an]://", "s3://", path)
+    try:
+        return FileSystem.from_uri(path)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives cannot be written to {path}: use a local, hdfs, s3, gs or abfs folder") from error
+
+
 def _dictionary(pages: DataFrame) -> bytes | None:
     """A dictionary trained on a bounded sample; None if there is too little."""
-    rows = pages.where("length(html) > 0").orderBy(F.xxhash64("page_id")).limit(DICTIONARY_PAGES)
-    samples = [r[0].encode("utf-8", "surrogatepass") for r in rows.select(F.substring("html", 1, 20_000)).collect()]
+    # Ids are chosen first, so that only the sample's texts leave their tasks.
+    filled = pages.where("length(html) > 0")
+    chosen = filled.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(DICTIONARY_PAGES)
+    ids = [r[0] for r in chosen.collect()]
+    rows = filled.where(F.col("page_id").isin(ids)).groupBy("page_id").agg(F.min(F.substring("html", 1, 20_000)))
+    samples = [r[1].encode("utf-8", "surrogatepass") for r in rows.orderBy("page_id").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -142,7 +155,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         packer = zstandard.ZstdCompressor(level=3, dict_data=trained) if trained else zstandard.ZstdCompressor(level=3)
-        system, folder = FileSystem.from_uri(path)
+        system, folder = open_folder(path)
         system.create_dir(folder, recursive=True)
         out, name, size, n = None, "", 0, 0
         for batch in batches:
