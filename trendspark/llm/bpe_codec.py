@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 from collections.abc import Iterator
 from itertools import chain
 
@@ -33,11 +34,12 @@ HARD = re.compile(rf"[^\x09-\x0D\x20{PLAIN}]")
 HARD_CHUNK = re.compile(rf"(?<![^\x20\x09-\x0D])[{PLAIN}]*+[^\x09-\x0D\x20{PLAIN}][^\x20\x09-\x0D]*")
 BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 MAPPED = "\n"  # begins words whose characters already stand for bytes
-KEPT_WORDS = 400_000  # encodings that a worker remembers
-KEPT_PAIRS = 2_000_000
+KEPT_WORDS = 500_000  # encodings that a worker remembers
+KEPT_PAIRS = 1_000_000
 KEPT_CHARS = 64  # longer words are rare and not remembered
 BATCH_CHARS = 4_000_000
 BATCH_IDS = 1_000_000
+BATCH_ROWS = 1000
 
 _codecs: dict[int, Codec] = {}
 
@@ -145,28 +147,29 @@ class Codec:
     """
 
     def __init__(self, definition: str):
-        rules, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+        whole = json.loads(definition)
+        model, added = whole["model"], whole["added_tokens"]
+        # The library gets no vocabulary, which would only take memory.
+        rules = Tokenizer.from_str(json.dumps({**whole, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
         unsupported = [k for k in ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges") if model.get(k)]
         if model["type"] != "BPE" or unsupported or rules.decoder is not None:
             raise ValueError(f"not a plain byte-pair vocabulary: {model['type']} {unsupported}")
-        self.rules, self.plain = rules, _plain_words(json.loads(definition))
+        self.rules, self.plain = rules, _plain_words(whole)
         if self._words(" \n") or len(self._words("a b")) != 2:
             raise ValueError("the tokenizer keeps white space")
-        added = json.loads(definition)["added_tokens"]
         if any(t["normalized"] or t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
             raise ValueError("added tokens must match text exactly")
         self.added = {t["content"]: t["id"] for t in added}
         self.split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
 
         self.end = model["end_of_word_suffix"] or ""
-        self.ids: dict[str, int] = model["vocab"]
         merges = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
         self.rank = {pair: rank for rank, pair in enumerate(merges)}
-        self.names = _names(json.loads(definition))
+        self.names = _names(whole)
         self.histories: dict[int, list[tuple[float, str, str]]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.known_ids, self.known_words = Recent(KEPT_WORDS), Recent(KEPT_WORDS)
-        self.automaton = SuffixAutomaton({tuple(self._symbols(t)): i for t, i in self.ids.items()})
+        self.automaton = SuffixAutomaton({tuple(map(sys.intern, self._symbols(t))): i for t, i in model["vocab"].items()})
 
     def _words(self, text: str) -> list[str]:
         """The words of a text by the library's rules."""
@@ -378,7 +381,7 @@ def encode_documents(documents: DataFrame, definition: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _codec(definition)
-        for batch in batches:
+        for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, BATCH_ROWS)):
             texts = batch.column("text")
             ids, counts = own.encode(pc.fill_null(texts, "").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(pa.array(ids), counts, texts)], ["doc_id", "ids"])
