@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -38,7 +39,6 @@ KEPT_WORDS = 500_000  # encodings that a worker remembers
 KEPT_PAIRS = 1_000_000
 KEPT_CHARS = 64  # longer words are rare and not remembered
 BATCH_CHARS = 4_000_000
-BATCH_IDS = 1_000_000
 BATCH_ROWS = 1000
 
 _codecs: dict[int, Codec] = {}
@@ -351,17 +351,6 @@ def _codec(definition: str) -> Codec:
     return _codecs[key]
 
 
-def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``limit`` ids."""
-    total = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        done = total[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(total, done + limit, "right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _lists(values: pa.Array, counts: np.ndarray, like: pa.Array) -> pa.ListArray:
     """Lists of ``counts`` values each, NULL where ``like`` is."""
     ends = np.concatenate([[0], np.cumsum(counts)])
@@ -396,15 +385,6 @@ def decode_documents(encoded: DataFrame, definition: str) -> DataFrame:
 
     NULL ids give a NULL text.  A column called ``text`` is replaced.
     """
-    rows = encoded.drop("text")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _names(json.loads(definition))
-        for whole in batches:
-            for batch in _slices(whole, BATCH_IDS):
-                ids = batch.column("ids")
-                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-                texts = pc.binary_join(_lists(names.take(ids.flatten()), counts, ids), " ")
-                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
-
-    return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())]))
+    # No name holds white space, and Spark splits the constant once.
+    names = F.split(F.lit("\n".join(name or "" for name in _names(json.loads(definition)).to_pylist())), "\n", -1)
+    return encoded.withColumn("text", F.array_join(F.transform("ids", lambda token: F.get(names, token)), " "))
