@@ -29,6 +29,7 @@ GUARD = ""
 Cut = tuple[int, int]  # first and end place of the piece that lies on a cut
 
 _codecs: dict[int, Codec] = {}
+_processors: dict[int, sentencepiece.SentencePieceProcessor] = {}
 
 
 class Codec:
@@ -130,6 +131,14 @@ def _codec(model: bytes) -> Codec:
     return _codecs[key]
 
 
+def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    """The bare model, all that whole texts and decoding need."""
+    key = hash(model)
+    if key not in _processors:
+        _processors[key] = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return _processors[key]
+
+
 def trace(matrices: list[dict[Cut, dict[Cut, float]]]) -> list[Cut]:
     """The pieces on the cuts of the best way through all chunks."""
     reach: dict[Cut, float] = {(0, 0): 0.0}
@@ -190,7 +199,7 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
     texts = documents.select("doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _codec(model)
+        own = _processor(model)
         for batch in _small(batches):
             ids = [None if t is None else own.encode(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -251,7 +260,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``text``, decoded from ``ids``; NULL ids give a NULL text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _codec(model).model
+        own = _processor(model)
         for batch in _small(batches):
             ids = batch.column("ids").to_pylist()
             texts = pa.array([None if i is None else own.decode(i) for i in ids], pa.string())
