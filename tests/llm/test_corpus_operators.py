@@ -130,8 +130,10 @@ def test_chunked_encoding_equals_whole_encoding(spark, model):
     words = "the quick internationalization été 東京都 привет aaaa \n\n zz!! 1234 🙂 ononon".split(" ")
     texts = [*ODD[:5], "x" * 500, "word " * 300]
     texts += [rng.choice(["", " ", "  "]).join(rng.choice(words) for _ in range(60)) for _ in range(60)]
-    coded = sentencepiece_codec.encode_documents(documents(spark, texts), model, chunk_chars=50)
+    coded = sentencepiece_codec.encode_documents(documents(spark, texts), model, chunk_chars=50, run_chunks=3)
     got = {r.doc_id: r for r in sentencepiece_codec.decode_documents(coded, model).collect()}
+    together = sentencepiece_codec.encode_documents(documents(spark, texts), model, chunk_chars=50, decoded=True)
+    assert {r.doc_id: r for r in together.collect()} == got
     whole = sentencepiece_codec.Codec(model).model
     for i, text in enumerate(texts):
         assert got[i].ids == (None if text is None else whole.encode(text))

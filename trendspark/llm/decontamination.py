@@ -9,6 +9,7 @@ the distance table's column.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,11 +24,13 @@ CHARS_PER_EDIT = 16
 # Shorter items could be part of other words, so they match whole words only.
 WORDLIKE_CHARS = 32
 BLOCK_CHARS = 4_000_000
+# White space other than a single blank, so plain text is not cut into words.
+SPACES = re.compile(r"\s{2,}|[^\S ]")
 
 
 def normalize(text: str | None) -> str:
     """Lower case, with each run of white space as one space."""
-    return " ".join((text or "").lower().split())
+    return SPACES.sub(" ", (text or "").lower()).strip()
 
 
 def pieces(item: str) -> list[tuple[int, str]]:

@@ -43,9 +43,7 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and the text decoded from them."""
-    model = tokenizer_model()
-    encoded = sentencepiece_codec.encode_documents(_table(spark, data_dir, "documents"), model)
-    return sentencepiece_codec.decode_documents(encoded, model)
+    return sentencepiece_codec.encode_documents(_table(spark, data_dir, "documents"), tokenizer_model(), decoded=True)
 
 
 def word_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -77,6 +77,7 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "label": pa.array([row["label"]], pa.int32()),
                     "ids": pa.array([np.concatenate(ids).astype(np.uint16).tobytes()], pa.binary()),
                     "shares": pa.array([np.concatenate(shares).astype(np.float32).tobytes()], pa.binary()),
+                    "words": pa.array([len(ids[0])], pa.int32()),  # where those of words begin
                 }
             )
 
@@ -90,7 +91,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, train: Column, per_clas
     counts = {r["quality"]: r["count"] for r in labels.where(train).where("quality in (0, 1)").groupBy("quality").count().collect()}
     prior = float(np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
     sample = labelled_sample(documents, labels, "quality", per_class, train).select("label", "text")
-    rows = sample.mapInArrow(_featurize, "label int, ids binary, shares binary").toPandas()
+    rows = sample.mapInArrow(_featurize, "label int, ids binary, shares binary, words int").toPandas()
     rng = np.random.default_rng(7)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (2**BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     layer, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
@@ -100,11 +101,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, train: Column, per_clas
     weight = len(truth) / (2 * np.bincount(truth, minlength=2))
     # Document ids arrive in any order; sort for one result per sample.
     rank = np.lexsort((rows["ids"].map(zlib.crc32).to_numpy(), truth))
-    inputs = [(np.frombuffer(i, np.uint16), np.frombuffer(s, np.float32)) for i, s in zip(rows["ids"], rows["shares"])]
+    packed = zip(rows["ids"], rows["shares"], rows["words"])
+    inputs = [(np.frombuffer(i, np.uint16), np.frombuffer(s, np.float32), w) for i, s, w in packed]
     for epoch in range(EPOCHS):
         rate = RATE * (1 - epoch / EPOCHS)
         for i in rng.permutation(rank):
-            ids, shares = inputs[i]
+            ids, shares, words = inputs[i]
             hidden = shares @ vectors[ids]
             logits = layer @ hidden + bias
             wrong = np.exp(logits - logits.max())
@@ -115,7 +117,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, train: Column, per_clas
             layer -= rate * np.outer(wrong, hidden)
             bias -= rate * 0.1 * wrong
             # Shares are small; sparse features take a step that offsets that.
-            vectors[ids] -= (rate * np.minimum(1, 50 * shares))[:, None] * back
+            steps = (rate * np.minimum(1, 50 * shares))[:, None] * back
+            # Characters and words may share a bucket, which then takes both steps.
+            vectors[ids[:words]] -= steps[:words]
+            vectors[ids[words:]] -= steps[words:]
     return QualityModel((vectors @ (layer[1] - layer[0])).astype(np.float32), float(bias[1] - bias[0]) + prior)
 
 

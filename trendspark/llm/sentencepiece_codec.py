@@ -3,15 +3,17 @@
 A short text is encoded whole.  A giant one is split into chunks at fixed
 places, where a piece may lie across the cut.  Each chunk yields a max-plus
 transfer matrix: the best score of its inside for every piece that may lie on
-its first cut and on its last.  Their products along the text tell which piece
-really lies on each cut; then every chunk encodes its own part between true
-piece ends, independently of the others.  The result equals encoding the text
+its first cut and on its last.  These products are associative, so runs of
+chunks are combined side by side and their products then give the pieces on the
+runs' borders.  From these each run is traced back on its own, and every chunk
+encodes its part between true piece ends.  The result equals encoding the text
 at once, for unigram and for BPE models.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
@@ -23,10 +25,16 @@ from pyspark.sql import types as T
 from trendspark.sources.tables import materialize
 
 CHUNK_CHARS = 32_768
+# Chunks whose matrices are combined in one task.  The longest text that Spark
+# holds has 65,536 chunks, so 256 such runs.
+RUN_CHUNKS = 256
+KNOWN_PAIRS = 200_000
 # Encoded alone in front of a later part of a text, it keeps the model from
 # taking that part for the text's beginning.  No piece holds it.
 GUARD = ""
 Cut = tuple[int, int]  # first and end place of the piece that lies on a cut
+Matrix = dict[Cut, dict[Cut, float]]
+MATRIX_COLUMNS = "cuts array<long>, scores array<double>"
 
 _codecs: dict[int, Codec] = {}
 _processors: dict[int, sentencepiece.SentencePieceProcessor] = {}
@@ -64,7 +72,7 @@ class Codec:
         if one is None or not self.ranked:
             return True
         if (one, two) not in self.pairs:
-            if len(self.pairs) > 1_000_000:
+            if len(self.pairs) > KNOWN_PAIRS:
                 self.pairs.clear()
             ids = self.encode(one + two, first=False)
             left = self.encode(one, first=False)
@@ -96,7 +104,7 @@ class Codec:
         places = range(low, high) if step > 0 else range(high - 1, low - 1, -1)
         return next((p for p in places if self.spaced and p and text[p] == " " and text[p - 1] != " "), None)
 
-    def transfer(self, text: str, low: int, high: int) -> dict[Cut, dict[Cut, float]]:
+    def transfer(self, text: str, low: int, high: int) -> Matrix:
         """The matrix of chunk ``low:high`` of ``text``, which has context on
         both sides.  Where words are apart, its inside is the same for all
         entries and only the words on the cuts count."""
@@ -139,9 +147,38 @@ def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return _processors[key]
 
 
-def trace(matrices: list[dict[Cut, dict[Cut, float]]]) -> list[Cut]:
-    """The pieces on the cuts of the best way through all chunks."""
-    reach: dict[Cut, float] = {(0, 0): 0.0}
+def _packed(matrix: Matrix) -> tuple[list[int], list[float]]:
+    """A matrix as flat columns: four places and a score for each entry."""
+    entries = [(*cut, *after, score) for cut, ways in matrix.items() for after, score in ways.items()]
+    return [place for entry in entries for place in entry[:4]], [entry[4] for entry in entries]
+
+
+def _unpacked(cuts: Iterable[int], scores: Iterable[float]) -> Matrix:
+    matrix: Matrix = {}
+    places = map(int, cuts)
+    for a, b, c, d, score in zip(places, places, places, places, scores):
+        matrix.setdefault((a, b), {})[c, d] = score
+    return matrix
+
+
+def combine(one: Matrix, two: Matrix) -> Matrix:
+    """Max-plus product: the best scores through two neighbouring stretches."""
+    product: Matrix = {}
+    for cut, ways in one.items():
+        best: dict[Cut, float] = {}
+        for middle, score in ways.items():
+            for after, more in two.get(middle, {}).items():
+                if after not in best or score + more > best[after]:
+                    best[after] = score + more
+        if best:
+            product[cut] = best
+    return product
+
+
+def trace(matrices: list[Matrix], first: Cut = (0, 0), last: Cut | None = None) -> list[Cut]:
+    """The pieces on the cuts of the best way through neighbouring stretches,
+    from piece ``first`` to ``last``, or to the best one at the text's end."""
+    reach: dict[Cut, float] = {first: 0.0}
     came: list[dict[Cut, Cut]] = []
     for matrix in matrices:
         now: dict[Cut, float] = {}
@@ -152,14 +189,34 @@ def trace(matrices: list[dict[Cut, dict[Cut, float]]]) -> list[Cut]:
                     now[after], back[after] = score + more, cut
         reach = now
         came.append(back)
-    cut = max(reach, key=reach.get)
-    cuts = [cut]
+    cuts = [last or max(reach, key=reach.get)]
     for back in reversed(came):
-        cut = back[cut]
-        cuts.append(cut)
+        cuts.append(back[cuts[-1]])
     return cuts[::-1]
 
 
+def _product(frame: pd.DataFrame) -> pd.DataFrame:
+    """One matrix for a run of chunks."""
+    frame = frame.sort_values("chunk")
+    cuts, scores = _packed(reduce(combine, map(_unpacked, frame["cuts"], frame["scores"])))
+    return pd.DataFrame({"row": frame["row"].iloc[:1], "run": frame["run"].iloc[:1], "cuts": [cuts], "scores": [scores]})
+
+
+def _borders(frame: pd.DataFrame) -> pd.DataFrame:
+    """The pieces on the first and last cut of each run of a text."""
+    frame = frame.sort_values("run")
+    cuts = [list(cut) for cut in trace(list(map(_unpacked, frame["cuts"], frame["scores"])))]
+    return pd.DataFrame({"row": frame["row"], "run": frame["run"], "first": cuts[:-1], "last": cuts[1:]})
+
+
+def _parts(frame: pd.DataFrame) -> pd.DataFrame:
+    """Where the pieces of each chunk of a run begin and end."""
+    frame = frame.sort_values("chunk")
+    first, last = (tuple(map(int, frame[c].iloc[0])) for c in ("first", "last"))
+    ends = [end for _, end in trace(list(map(_unpacked, frame["cuts"], frame["scores"])), first, last)]
+    return pd.DataFrame({"row": frame["row"], "chunk": frame["chunk"], "begin": ends[:-1], "end": ends[1:]})
+
+
 def _small(batches: Iterator[pa.RecordBatch], rows: int = 100) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ids fit memory as Python numbers."""
     for batch in batches:
@@ -186,8 +243,12 @@ def _split(texts: DataFrame, size: int, margin: int, prefix: str) -> DataFrame:
     return texts.mapInArrow(split, "row long, doc_id long, chunk long, start long, low long, high long, text string")
 
 
-def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, run_chunks: int = RUN_CHUNKS, decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and ``ids`` (the piece ids of the whole text) of every row.
+    With ``decoded``, also the ``text`` that the ids decode to, from the same
+    Python workers.
 
     ``model`` is the content of a SentencePiece model file that does not
     rewrite text.  A NULL text has NULL ids and an empty one has none.  Rows
@@ -202,10 +263,13 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
         own = _processor(model)
         for batch in _small(batches):
             ids = [None if t is None else own.encode(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))}
+            if decoded:
+                columns["text"] = _decoded(own, ids)
+            yield pa.RecordBatch.from_pydict(columns)
 
     giant = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
-    short = texts.where(~giant).mapInArrow(encode, "doc_id long, ids array<int>")
+    short = texts.where(~giant).mapInArrow(encode, "doc_id long, ids array<int>" + (", text string" if decoded else ""))
     numbered = texts.where(giant).withColumn("row", F.monotonically_increasing_id())
     chunks = materialize(_split(numbered, chunk_chars, codec.longest, codec.prefix), "text-chunks")
 
@@ -214,31 +278,21 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
         for batch in batches:
             for r in batch.to_pylist():
                 at = r["start"]
-                rows = own.transfer(r["text"], r["low"] - at, r["high"] - at)
-                flat = [(a + at, b + at, c + at, d + at, s) for (a, b), ways in rows.items() for (c, d), s in ways.items()]
+                cuts, scores = _packed(own.transfer(r["text"], r["low"] - at, r["high"] - at))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "row": pa.array([r["row"]], pa.int64()),
                         "chunk": pa.array([r["chunk"]], pa.int64()),
-                        "cuts": pa.array([[x for f in flat for x in f[:4]]], pa.list_(pa.int64())),
-                        "scores": pa.array([[f[4] for f in flat]], pa.list_(pa.float64())),
+                        "cuts": pa.array([[place + at for place in cuts]], pa.list_(pa.int64())),
+                        "scores": pa.array([scores], pa.list_(pa.float64())),
                     }
                 )
 
-    def cut(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("chunk")
-        matrices = []
-        for cuts, scores in zip(frame["cuts"], frame["scores"]):
-            matrix: dict[Cut, dict[Cut, float]] = {}
-            for k, score in enumerate(scores):
-                a, b, c, d = (int(x) for x in cuts[4 * k : 4 * k + 4])
-                matrix.setdefault((a, b), {})[c, d] = score
-            matrices.append(matrix)
-        ends = [b for _, b in trace(matrices)]
-        return pd.DataFrame({"row": frame["row"], "chunk": frame["chunk"], "begin": ends[:-1], "end": ends[1:]})
-
-    matrices = chunks.mapInArrow(transfer, "row long, chunk long, cuts array<long>, scores array<double>")
-    parts = matrices.groupBy("row").applyInPandas(cut, "row long, chunk long, begin long, end long")
+    matrices = materialize(chunks.mapInArrow(transfer, f"row long, chunk long, {MATRIX_COLUMNS}"), "chunk-matrices")
+    matrices = matrices.withColumn("run", F.floor(F.col("chunk") / run_chunks))
+    products = matrices.groupBy("row", "run").applyInPandas(_product, f"row long, run long, {MATRIX_COLUMNS}")
+    borders = products.groupBy("row").applyInPandas(_borders, "row long, run long, first array<long>, last array<long>")
+    parts = matrices.join(borders, ["row", "run"]).groupBy("row", "run").applyInPandas(_parts, "row long, chunk long, begin long, end long")
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _codec(model)
@@ -253,7 +307,12 @@ def encode_documents(documents: DataFrame, model: bytes, chunk_chars: int = CHUN
     coded = chunks.join(parts, ["row", "chunk"]).mapInArrow(encode_part, "row long, doc_id long, chunk long, ids array<int>")
     # One text's chunks meet again; together they are as long as its row was.
     whole = coded.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-    return short.union(whole.select("doc_id", F.flatten("parts.ids").alias("ids")))
+    whole = whole.select("doc_id", F.flatten("parts.ids").alias("ids"))
+    return short.union(decode_documents(whole, model) if decoded else whole)
+
+
+def _decoded(own: sentencepiece.SentencePieceProcessor, ids: list[list[int] | None]) -> pa.Array:
+    return pa.array([None if i is None else own.decode(i) for i in ids], pa.string())
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -262,8 +321,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _processor(model)
         for batch in _small(batches):
-            ids = batch.column("ids").to_pylist()
-            texts = pa.array([None if i is None else own.decode(i) for i in ids], pa.string())
+            texts = _decoded(own, batch.column("ids").to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())]))
