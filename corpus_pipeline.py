@@ -47,8 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document, with the text they decode to."""
-    model = tokenizer_model()
-    return sentencepiece_codec.decode_documents(sentencepiece_codec.encode_documents(docs, model), model)
+    return sentencepiece_codec.encode_documents(docs, tokenizer_model(), decoded=True)
 
 
 STAGES = [
