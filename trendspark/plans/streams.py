@@ -14,6 +14,7 @@ from trendspark.plans import inputs
 from trendspark.plans.inputs import RAW_VIDEOS, RAW_VIDEOS_BATCH
 from trendspark.schemas import FACT_COLUMNS
 from trendspark.session import new_work_dir
+from trendspark.streaming.alerts import run_breakout_alerts
 from trendspark.streaming.deliveries import (
     run_daily_country_counts,
     run_fact_stream,
@@ -58,3 +59,13 @@ def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     args = (spark, source, flat, f"{base}/quality", f"{base}/checkpoint")
     run_quality_stream(*args)
     return run_quality_stream(*args)
+
+
+def stream_breakout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each recent video that reaches ten million views in a
+    market, raised while the deliveries are read as a stream."""
+    base = new_work_dir(spark, "stream-alerts")
+    source = delivery_glob(data_dir, RAW_VIDEOS, RAW_VIDEOS_BATCH)
+    args = (spark, source, f"{base}/alerts", f"{base}/checkpoint")
+    run_breakout_alerts(*args)
+    return run_breakout_alerts(*args)

@@ -27,7 +27,8 @@ from trendspark.sources.raw import stream_raw_videos
 from trendspark.sources.tables import overwrite_partitions, read_table, table_exists, upsert_partitions
 
 
-def _drain(stream: DataFrame, sink, checkpoint: str) -> None:
+def drain(stream: DataFrame, sink, checkpoint: str) -> None:
+    """Hand all that has arrived to ``sink``, batch by batch, then stop."""
     query = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
@@ -63,7 +64,7 @@ def run_fact_stream(
         upsert_fact(batch.sparkSession, rows, fact_path, f"{staging_root}/{batch_id}",
                     schema=TIMED_FACT_SCHEMA, latest_wins=True)
 
-    _drain(stream, upsert, checkpoint)
+    drain(stream, upsert, checkpoint)
     return read_table(spark, fact_path, TIMED_FACT_SCHEMA)
 
 
@@ -151,7 +152,7 @@ def run_quality_stream(
         stored = session.read.parquet(rows_path).join(touched, "trending_date", "left_semi")
         overwrite_partitions(daily_profile(stored), profile_path, "metric_date")
 
-    _drain(stream_raw_videos(spark, source), refresh, checkpoint)
+    drain(stream_raw_videos(spark, source), refresh, checkpoint)
     profile = spark.read.parquet(profile_path)
     flagged = add_quality_flags(profile, F.lit(None).cast("timestamp_ntz"))
     return flagged.drop("calculated_at")
