@@ -248,6 +248,17 @@ def test_quality_rules_count_and_reject_outliers(spark):
     assert all(r.kept and r.distance is None for r in few)
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    rng = random.Random(13)
+    usual = [prose(rng, rng.randint(60, 300)) for _ in range(304)]
+    strange = " ".join("#$#$#" for _ in range(100)) + usual[0]
+    rows = documents(spark, usual[:300])
+    for at, (lang, source) in enumerate([("en", "rare"), ("xx", "web"), (None, None)], 1):
+        rows = rows.union(documents(spark, [usual[300 + at], strange], lang, source).withColumn("doc_id", F.col("doc_id") + 1000 * at))
+    kept = {r.doc_id: r.kept for r in quality_rules.judge_quality(rows).collect()}
+    assert [kept[1000 * at + k] for at in (1, 2, 3) for k in (0, 1)] == [True, False] * 3
+
+
 def test_one_repeated_line_does_not_reject_a_short_text(spark):
     rng = random.Random(12)
     texts = [prose(rng, rng.randint(60, 140)) for _ in range(300)]

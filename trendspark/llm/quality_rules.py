@@ -102,6 +102,22 @@ def _per_group(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFr
     return rows.join(copies, ["lang_", "source_", "part"], how)
 
 
+def _levels(sizes: DataFrame) -> DataFrame:
+    """For each language and source: the group whose estimate judges its texts
+    (``judged_by``), and all groups whose estimates they take part in."""
+    sizes = materialize(sizes, "quality-sizes")
+    langs = sizes.groupBy("lang_").agg(F.sum("count").alias("texts"), F.min("count").alias("smallest"))
+    group = lambda lang, source: F.struct(lang.alias("lang_"), source.alias("source_"))
+    every = F.lit("*")  # no language or source: those begin with "=" or are empty
+    own, language, table = group(F.col("lang_"), F.col("source_")), group(F.col("lang_"), every), group(every, every)
+    large, common = F.col("count") >= MIN_GROUP, F.col("texts") >= MIN_GROUP
+    some_rare = not langs.where(~common).isEmpty()
+    member_of = F.array(F.when(large, own), F.when(common & (F.col("smallest") < MIN_GROUP), language), F.when(F.lit(some_rare), table))
+    return sizes.join(langs, "lang_").select(
+        "lang_", "source_", F.when(large, own).when(common, language).otherwise(table).alias("judged_by"), F.array_compact(member_of).alias("member_of")
+    )
+
+
 def judge_quality(documents: DataFrame) -> DataFrame:
     """Counts and verdict of every row.
 
@@ -110,8 +126,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     three-word windows), ``distance`` and ``kept``.
 
     A NULL or empty text has no words and fails the rules.  NULL languages and
-    sources are groups of their own.  Sources with under 100 passing texts are
-    judged together per language; where that is still too few, texts are kept
+    sources are groups of their own.  Texts of a source with under 100 passing
+    ones are judged by their whole language, and those of a language with under
+    100 by all texts.  Only where the table itself has too few, they are kept
     and ``distance`` is NULL.
     """
     p = len(LEAST_SPREAD)
@@ -123,10 +140,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
     passing = counted.where("not base_failed")
     key = [F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(f"{c}_") for c in ("lang", "source")]
-    sizes = passing.groupBy(*key).count().where(F.col("count") >= MIN_GROUP).select("lang_", "source_", F.lit(True).alias("large"))
+    levels = _levels(passing.groupBy(*key).count())
     part = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(PARTS)).cast("int").alias("part")
-    groups = _per_group(counted.select("*", *key, part), sizes, "left")
-    groups = groups.withColumn("source_", F.when(F.col("large"), F.col("source_")).otherwise("small")).drop("large", "lang", "source")
+    groups = _per_group(counted.select("*", *key, part), levels, "left").drop("lang", "source")
+    groups = groups.withColumns({c: F.col(f"judged_by.{c}") for c in ("lang_", "source_")}).drop("judged_by")
     groups = materialize(groups, "quality-groups")
 
     xs = [F.col(f"x{i}") for i in range(p)]
@@ -136,11 +153,12 @@ def judge_quality(documents: DataFrame) -> DataFrame:
         F.array(*(F.avg(a * b) for a in xs for b in xs)).alias("products"),
     ]
     columns = "lang_ string, source_ string, center array<double>, inverse array<double>"
-    central, fitted = groups.where("not base_failed"), None
+    members = groups.where("not base_failed").select("part", *xs, F.explode("member_of").alias("group")).select("part", *xs, "group.*")
+    central, fitted = members, None
     for _ in range(STEPS + 1):
         shape = central.groupBy("lang_", "source_").agg(*moments).where(F.col("n") >= CENTRAL * MIN_GROUP * 0.9)
         fitted = materialize(shape.mapInPandas(_inverted, columns), "quality-shape")
-        ranked = _per_group(groups.where("not base_failed"), fitted).withColumn("distance", _distance(p))
+        ranked = _per_group(members, fitted).withColumn("distance", _distance(p))
         cut = ranked.groupBy("lang_", "source_").agg(F.percentile_approx("distance", CENTRAL, 1000).alias("cut"))
         central = _per_group(ranked, cut).where("distance <= cut")
     judged = _per_group(groups, fitted, "left").withColumn("distance", F.when(~F.col("base_failed"), _distance(p)))
