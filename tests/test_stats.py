@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.stats import exact_percentiles, rank_desc
+from trendspark.functions.stats import exact_percentiles, rank_desc, with_modes
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +81,10 @@ def test_keyed_rank_matches_window_rank(skewed):
     )
     key = lambda r: (r.id, r.r)
     assert sorted(map(key, mine.collect())) == sorted(map(key, direct.collect()))
+
+
+def test_modes_match_spark_without_sorting_rows(spark):
+    rows = [("a", "x"), ("a", "y"), ("a", "y"), ("a", None), ("b", "z"), ("b", "w"), (None, "q"), ("n", None), ("n", None)]
+    df = spark.createDataFrame(rows, "k string, v string")
+    found = with_modes(df.groupBy("k").agg(F.count("*").alias("n")), df, ["k"], {"most": "v"})
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in df.groupBy("k").agg(F.count("*"), F.mode("v", True)).collect()}

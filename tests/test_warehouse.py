@@ -71,6 +71,14 @@ def test_repeating_a_run_changes_no_table(loaded):
     assert before == after
 
 
+def test_a_large_delivery_is_kept_in_many_files(spark, workdir):
+    """One file would leave every later step on its rows to one task."""
+    for run_id, rows in (("a", 100), ("b", 40), ("a", 80)):
+        kept = warehouse._keep(spark, spark.range(0, rows, 1, 4), workdir, run_id)
+    assert {r.run_id: r["count"] for r in kept.groupBy("run_id").count().collect()} == {"a": 80, "b": 40}
+    assert len(kept.inputFiles()) == 8
+
+
 def test_unsound_fact_rows_stop_a_run_before_the_fact(spark, workdir, monkeypatch):
     monkeypatch.setattr(warehouse, "split_usable", lambda raw: (raw, raw.withColumn("reasons", F.array(F.lit(""))).limit(0)))
     with pytest.raises(GateFailed):

@@ -116,6 +116,21 @@ def exact_percentiles(
     return picked.select(*out)
 
 
+def with_modes(measures: DataFrame, df: DataFrame, keys: Sequence[str], modes: Mapping[str, str]) -> DataFrame:
+    """Add to ``measures`` (one row per ``keys``) the most frequent value of
+    columns of ``df``: output name -> column.
+
+    NULL is skipped and the lowest of equally frequent values wins, as in
+    Spark's ``mode``.  That one keeps a map of values in every group, which
+    makes Spark sort all rows of an aggregation; here values are counted first.
+    """
+    for out, value in modes.items():
+        counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+        best = F.min(F.struct((-F.col("_c")).alias("less"), F.col(value).alias("value")))
+        measures = null_safe_join(measures, counts.groupBy(*keys).agg(best["value"].alias(out)), keys)
+    return measures
+
+
 # Bucket that sorts above every value bucket, for NULL in descending ranks.
 _NULL_BUCKET = 1 << 40
 

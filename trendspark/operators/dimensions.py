@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import category_tier, channel_tier
-from trendspark.functions.stats import exact_percentiles, null_safe_join
+from trendspark.functions.stats import exact_percentiles, null_safe_join, with_modes
 from trendspark.operators.fact import ts_literal
 
 # Columns of a channel profile (the dimension without its run time).
@@ -36,7 +36,7 @@ def share(flag: str) -> Column:
 
 
 def channel_measures() -> list[Column]:
-    """Aggregates of one channel's trending rows (before key and tier)."""
+    """Aggregates of one channel's trending rows (before category, key and tier)."""
     return [
         F.count_distinct("video_id").alias("total_videos"),
         F.count_distinct("trending_date").alias("total_trending_days"),
@@ -64,7 +64,6 @@ def channel_measures() -> list[Column]:
         share("ratings_disabled").alias("pct_ratings_disabled"),
         F.min("trending_date").alias("first_trending_date"),
         F.max("trending_date").alias("last_trending_date"),
-        F.mode("category_name", True).alias("primary_category"),
     ]
 
 
@@ -91,6 +90,7 @@ def channel_profile(
     ``further`` named measures behind them."""
     further = further or {}
     measures = enriched.groupBy("channel_title").agg(*channel_measures(), *[m.alias(n) for n, m in further.items()])
+    measures = with_modes(measures, enriched, ["channel_title"], {"primary_category": "category_name"})
     return finish_channel_profile(
         measures, surrogate_key("channel_title") if key is None else key, tuple(further)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.calendar import weekday_sunday0
 from trendspark.functions.keys import surrogate_key
 from trendspark.functions.labels import VIEW_LABELS, channel_size_tier
-from trendspark.functions.stats import exact_percentiles, null_safe_join, rank_table
+from trendspark.functions.stats import exact_percentiles, null_safe_join, rank_table, with_modes
 from trendspark.operators.dimensions import share
 from trendspark.operators.fact import ts_literal
 from trendspark.sources.tables import materialize
@@ -120,8 +120,6 @@ def category_performance(enriched: DataFrame, run_ts: dt.datetime | str) -> Data
         F.avg("like_rate").alias("avg_like_rate"),
         F.avg("dislike_rate").alias("avg_dislike_rate"),
         F.avg("comment_rate").alias("avg_comment_rate"),
-        F.mode("publish_day_name", True).alias("most_common_publish_day"),
-        F.mode("publish_time_of_day", True).alias("most_common_publish_time"),
         F.avg("days_to_trend").alias("avg_days_to_trend"),
         F.avg("title_length").alias("avg_title_length"),
         F.avg("description_length").alias("avg_description_length"),
@@ -136,7 +134,8 @@ def category_performance(enriched: DataFrame, run_ts: dt.datetime | str) -> Data
     pcts = exact_percentiles(
         named, keys, "views", {"median_views": 0.5, "p75_views": 0.75, "p90_views": 0.9}
     )
-    joined = null_safe_join(measures, pcts, keys)
+    common = {"most_common_publish_day": "publish_day_name", "most_common_publish_time": "publish_time_of_day"}
+    joined = with_modes(null_safe_join(measures, pcts, keys), named, keys, common)
     country = Window.partitionBy("country_code")
 
     def ranked(col):
@@ -186,7 +185,8 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
     means.  Global ranks order all channel-market rows.  Rows without a channel
     belong to no single one, so their global figures are NULL, which ranks first.
     """
-    pairs = enriched.groupBy("channel_title", "country_code").agg(
+    keys = ["channel_title", "country_code"]
+    measures = enriched.groupBy(*keys).agg(
         F.count_distinct("video_id").alias("videos_count"),
         F.count_distinct("trending_date").alias("trending_days"),
         F.sum("views").alias("total_views"),
@@ -198,10 +198,10 @@ def channel_rankings(enriched: DataFrame, run_ts: dt.datetime | str) -> DataFram
         F.avg("engagement_rate").alias("avg_engagement_rate"),
         F.avg("like_ratio").alias("avg_like_ratio"),
         F.count_distinct("category_id").alias("categories_used"),
-        F.mode("category_name", True).alias("primary_category"),
         F.count_if(F.col("views") >= 10_000_000).alias("viral_videos"),
         F.avg("days_to_trend").alias("avg_days_to_trend"),
     )
+    pairs = with_modes(measures, enriched, keys, {"primary_category": "category_name"})
     channel = Window.partitionBy("channel_title")
     global_figures = {
         "countries_reached": F.count("country_code"),

@@ -30,7 +30,7 @@ from trendspark.plans.inputs import DELIVERIES, LONG_TEXTS, RAW_VIDEOS, RAW_VIDE
 from trendspark.plans.loads import append_fact, apply_history, latest_date, run_id_of
 from trendspark.schemas import FACT_KEY, FACT_PARTITION
 from trendspark.session import new_work_dir
-from trendspark.sources.tables import materialize, overwrite_partitions, read_table, require_unique, stored_schema, table_exists, write_table
+from trendspark.sources.tables import materialize, overwrite_partition, overwrite_partitions, read_table, require_unique, stored_schema, table_exists, write_table
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,8 @@ KEPT_ROWS = "usable_rows"
 
 def _keep(spark: SparkSession, rows: DataFrame, path: str, run_id: str) -> DataFrame:
     """Store a run's rows in its own partition; returns those of all runs."""
-    stamped = rows.withColumn("run_id", F.lit(run_id))
-    overwrite_partitions(stamped, path, "run_id")
-    return read_table(spark, path, stamped.schema)
+    overwrite_partition(rows, path, "run_id", run_id)
+    return read_table(spark, path, T.StructType([*rows.schema.fields, T.StructField("run_id", T.StringType())]))
 
 
 def refresh(

@@ -2,6 +2,7 @@
 
 * ``write_table``        replaces a whole table.
 * ``overwrite_partitions``  replaces or adds single partitions.
+* ``overwrite_partition``  replaces or adds one partition, however large.
 * ``replace_partitions``  replaces given partitions, those left empty too.
 * ``upsert_partitions``  merges rows by key and rewrites only the touched
   partitions.  The merged rows are first written to a staging folder, so a
@@ -178,13 +179,20 @@ def overwrite_partitions(
     df: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str] = ()
 ) -> None:
     """Replace exactly the partitions present in ``df``; leave the rest."""
-    (
-        _clustered(df, partition_by, cluster_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    _swap_in(_clustered(df, partition_by, cluster_by), path, partition_by)
+
+
+def overwrite_partition(df: DataFrame, path: str, partition_by: str, value: str) -> None:
+    """Replace the partition ``value`` by all rows of ``df``; leave the rest.
+
+    Each task writes its own file, so that a large partition is written, and
+    later read, by many tasks.
+    """
+    _swap_in(df.withColumn(partition_by, F.lit(value)), path, partition_by)
+
+
+def _swap_in(df: DataFrame, path: str, partition_by: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
 
 
 def replace_partitions(
